@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetlens.session import ensure_checkpoint_dir
 
@@ -138,6 +139,10 @@ def fit(features: DataFrame, n_trees: int = 100, contamination: float = 0.05, se
     second look at the scores.
     """
     spark = features.sparkSession
+    # The feature rows are read by the count, the pool draw and the scoring
+    # pass; a reliable checkpoint computes them once and cuts the lineage.
+    ensure_checkpoint_dir(spark)
+    features = features.checkpoint(eager=True)
     n = features.count()
     first = features.select(F.size("features").alias("d")).limit(1).collect()
     n_features = int(first[0]["d"]) if first else 0
@@ -164,7 +169,6 @@ def fit(features: DataFrame, n_trees: int = 100, contamination: float = 0.05, se
     nodes = sample.groupBy("tree").applyInPandas(_fit_trees(psi, seed, n_features), NODE_SCHEMA)
     nodes_pd = nodes.toPandas()
     model = ForestModel(nodes_pd, psi, 0.0, n_features, feature_names or [], n_trees, contamination, seed)
-    ensure_checkpoint_dir(spark)
     scored = raw_scores(features, model).checkpoint(eager=True)
     if exact_quantile is None:
         exact_quantile = n <= EXACT_QUANTILE_MAX_ROWS
@@ -181,7 +185,7 @@ def raw_scores(features: DataFrame, model: ForestModel, out_col: str = "raw_scor
     denom = float(average_path_length(np.array([model.psi]))[0]) or 1.0
     n_trees = feature.shape[0]
     steps = int(depth.max()) if depth.size else 0
-    schema = features.schema.add(out_col, "double")
+    schema = StructType(list(features.schema.fields) + [StructField(out_col, DoubleType(), True)])
 
     def score_batches(batches):
         tree_idx = np.arange(n_trees)[:, None]

@@ -14,15 +14,23 @@ set one inside the store.
 from __future__ import annotations
 
 import posixpath
+import sys
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.fleetlens.store.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every fleetlens plan relies on."""
+    """Pin the settings every fleetlens plan relies on.
+
+    Python functions of this package that run in tasks (the forest's pandas
+    UDFs) are pickled by value, so executors need no installed copy.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules["fleetlens"])
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
