@@ -49,7 +49,11 @@ def correlation_ids(typed_by_source: dict[str, DataFrame]) -> DataFrame:
 
 def detection_links(dets: DataFrame, typed_by_source: dict[str, DataFrame]) -> DataFrame:
     """One row per (detection, correlation id) it links to."""
-    ids = correlation_ids(typed_by_source)
+    return links_from_ids(dets, correlation_ids(typed_by_source))
+
+
+def links_from_ids(dets: DataFrame, ids: DataFrame) -> DataFrame:
+    """Links of detections to a distinct (source, atm_id, correlation_id) table."""
     d = dets.filter(F.col("source").isin(list(LINKED_SOURCES))).select("anomaly_type", "source", "atm_id")
     by_atm = d.filter(F.col("atm_id") != "N/A").join(ids, ["source", "atm_id"], "inner")
     # N/A detections: at most one per (type, source) rule pair, so the side is
