@@ -149,3 +149,64 @@ def flow_overview(spark: SparkSession, data_dir: str, model_version: str | None
         part = part.toDF(*cols)
         out = part if out is None else out.union(part)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what the vote
+# and action jobs return; the tests compare the jobs with it.
+# ---------------------------------------------------------------------------
+
+ACCEPTED_VOTES_SQL = """
+SELECT id, anomaly_type, coalesce(atm_id, '') AS atm_id, vote, user_role, CAST(created_at AS TIMESTAMP) AS created_at
+FROM feedback_votes
+WHERE vote IN ('like', 'dislike') AND anomaly_type IN (SELECT anomaly_type FROM remedy_rules)
+"""
+
+ADJUSTED_CONFIDENCE_SQL = f"""
+WITH acc AS ({ACCEPTED_VOTES_SQL}),
+c AS (SELECT anomaly_type, count(*) FILTER (WHERE vote = 'like') AS likes,
+             count(*) FILTER (WHERE vote = 'dislike') AS dislikes FROM acc GROUP BY anomaly_type),
+j AS (SELECT r.anomaly_type, CAST(coalesce(c.likes, 0) AS BIGINT) AS likes,
+             CAST(coalesce(c.dislikes, 0) AS BIGINT) AS dislikes, r.confidence_base
+      FROM remedy_rules r LEFT JOIN c USING (anomaly_type))
+SELECT anomaly_type, likes, dislikes, confidence_base,
+       floor(least(greatest(confidence_base + 0.15 * (likes - dislikes) / (likes + dislikes + 4), 0.10), 0.99)
+             * 100 + 0.5 + 1e-9) / 100 AS confidence
+FROM j
+"""
+
+FEEDBACK_STATS_SQL = f"""
+WITH acc AS ({ACCEPTED_VOTES_SQL}),
+c AS (SELECT anomaly_type, CAST(count(*) FILTER (WHERE vote = 'like') AS BIGINT) AS likes,
+             CAST(count(*) FILTER (WHERE vote = 'dislike') AS BIGINT) AS dislikes FROM acc GROUP BY anomaly_type)
+SELECT anomaly_type, likes, dislikes,
+       CAST(floor(100.0 * likes / (likes + dislikes) + 0.5 + 1e-9) AS BIGINT) AS approval_pct,
+       CASE WHEN floor(100.0 * likes / (likes + dislikes) + 0.5 + 1e-9) >= 60 THEN 'high'
+            WHEN floor(100.0 * likes / (likes + dislikes) + 0.5 + 1e-9) >= 40 THEN 'mid' ELSE 'low' END AS band
+FROM c
+"""
+
+FEEDBACK_HISTORY_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY created_at DESC, id DESC) AS BIGINT) AS rank,
+         id, anomaly_type, atm_id, vote, user_role, created_at
+  FROM ({ACCEPTED_VOTES_SQL})) WHERE rank <= 20
+"""
+
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+ACCEPTED_ACTIONS_SQL = f"""
+SELECT id, coalesce(trim(anomaly_type, {_WS}), '') AS anomaly_type,
+       coalesce(trim(anomaly_name, {_WS}), '') AS anomaly_name, coalesce(trim(atm_id, {_WS}), '') AS atm_id,
+       coalesce(trim(action_label, {_WS}), '') AS action_label, coalesce(trim(notes, {_WS}), '') AS notes,
+       user_role, username, CAST(created_at AS TIMESTAMP) AS created_at
+FROM operator_actions
+WHERE user_role IN ('manager', 'ops') AND coalesce(trim(action_label, {_WS}), '') <> ''
+"""
+
+RECENT_ACTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY created_at DESC, id DESC) AS BIGINT) AS rank,
+         id, anomaly_type, atm_id, action_label, user_role, created_at
+  FROM ({ACCEPTED_ACTIONS_SQL})) WHERE rank <= 20
+"""
