@@ -30,7 +30,14 @@ def replace(df: DataFrame, name: str, partition_by: list[str] | None = None) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return _read_as(spark, path, df)
+
+
+def _read_as(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """Read a table back with the schema and column order it was written
+    with, so partition values such as a version '2026-03-05' stay text
+    instead of being inferred as dates."""
+    return spark.read.schema(written.schema).parquet(path).select(*written.columns)
 
 
 def append(df: DataFrame, name: str) -> DataFrame:
@@ -46,7 +53,7 @@ def replace_slice(df: DataFrame, name: str, partition_by: list[str]) -> DataFram
     path = table_location(spark, name)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    return spark.read.parquet(path)
+    return _read_as(spark, path, df)
 
 
 def read(spark: SparkSession, name: str) -> DataFrame | None:
