@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # Values that mean "no value" once surrounding white space is removed.
 NULL_TOKENS = ["", "None", "Null", "NONE", "NULL"]
 
-_EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+# White space removed from both ends of a value: space, tab, LF, CR, FF, VT.
+EDGE_SPACE = " \t\n\r\f\x0B"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _VALID_TS_PREFIX = "yyyy-MM-dd'T'HH:mm:ss"
@@ -27,7 +28,7 @@ def _c(c: Column | str) -> Column:
 
 def stripped(c: Column | str) -> Column:
     """Text with leading and trailing white space removed (NULL stays NULL)."""
-    return F.regexp_replace(_c(c), _EDGE_SPACE, "")
+    return F.btrim(_c(c), F.lit(EDGE_SPACE))
 
 
 def is_null_token(c: Column | str) -> Column:
@@ -51,17 +52,33 @@ def normalise_null(c: Column | str) -> Column:
     return F.when(~is_null_token(c), c)
 
 
+def bigint_of_trimmed(s: Column) -> Column:
+    """BIGINT of already trimmed text that is a whole decimal number, else NULL."""
+    return F.when(s.rlike(_WHOLE_NUMBER), s.try_cast("bigint"))
+
+
+def double_of_trimmed(s: Column) -> Column:
+    """DOUBLE of already trimmed decimal or exponent text, else NULL.
+
+    The pattern admits no NaN or infinity text, so only an overflowing
+    exponent can still give an infinity; :func:`finite` removes it.
+    """
+    return F.when(s.rlike(_DECIMAL_NUMBER), s.try_cast("double"))
+
+
+def finite(d: Column) -> Column:
+    """NULL for NaN and infinities."""
+    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+
+
 def to_bigint(c: Column | str) -> Column:
     """Whole decimal numbers (blanks around allowed) to BIGINT, else NULL."""
-    s = stripped(c)
-    return F.when(s.rlike(_WHOLE_NUMBER), s.try_cast("bigint"))
+    return bigint_of_trimmed(stripped(c))
 
 
 def to_double(c: Column | str) -> Column:
     """Decimal or exponent numbers to DOUBLE; NaN, infinities and junk give NULL."""
-    s = stripped(c)
-    d = F.when(s.rlike(_DECIMAL_NUMBER), s.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return finite(double_of_trimmed(stripped(c)))
 
 
 def is_valid_timestamp_text(c: Column | str) -> Column:
@@ -78,7 +95,11 @@ def parse_instant(c: Column | str) -> Column:
 
     The session time zone must be UTC (see :func:`fleetlens.session.prepare`).
     """
-    s = stripped(c)
+    return instant_of_trimmed(stripped(c))
+
+
+def instant_of_trimmed(s: Column) -> Column:
+    """:func:`parse_instant` of already trimmed text."""
     date = F.regexp_extract(s, _ISO_INSTANT, 1)
     clock = F.regexp_extract(s, _ISO_INSTANT, 2)
     zone = F.regexp_extract(s, _ISO_INSTANT, 4)

@@ -1,8 +1,16 @@
 """A fleet context: typed feeds of one data folder plus the derived frames.
 
 Every job builds a :class:`Fleet` and asks it for the frames it needs.  The
-frames are lazy plans built once per context, so a report that needs both
-detections and incidents shares one plan for the findings.
+frames are built once per context, so a report that needs both detections
+and incidents shares one plan for the findings.
+
+Detections and correlation-id groups feed several branches of the incident
+plan (links, time clusters and two roll-ups).  Left lazy, each branch would
+rescan every feed and rerun every rule, so both are pinned with a reliable
+checkpoint in the session's checkpoint folder: the rules run once, and the
+lineage stays short if an executor is lost.  Detections are at most one row
+per (anomaly type, source, ATM), so the pinned table is small next to the
+feeds; id groups hold one row per multi-source correlation id.
 """
 
 from __future__ import annotations
@@ -12,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import correlate, detections, rules
-from fleetlens.session import prepare
+from fleetlens.session import ensure_checkpoint_dir, prepare
 from fleetlens.sources.contracts import CODES
 from fleetlens.sources.feeds import FleetData
 
@@ -37,6 +45,10 @@ class Fleet(FleetData):
             self._cache[key] = build()
         return self._cache[key]
 
+    def _pin(self, df: DataFrame) -> DataFrame:
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def typed_map(self, codes=CODES) -> dict[str, DataFrame]:
         return {c: self.typed(c) for c in codes}
 
@@ -47,7 +59,7 @@ class Fleet(FleetData):
             self.typed_map(sources), types, self.thresholds))
 
     def detections(self) -> DataFrame:
-        return self._memo("detections", lambda: detections.summarise(self.findings(), self.run_ts))
+        return self._memo("detections", lambda: self._pin(detections.summarise(self.findings(), self.run_ts)))
 
     def use_detections(self, dets: DataFrame) -> "Fleet":
         """Derive links and incidents from a given (for example stored) table."""
@@ -61,7 +73,7 @@ class Fleet(FleetData):
             self.detections(), self.typed_map(correlate.LINKED_SOURCES)))
 
     def id_groups(self) -> DataFrame:
-        return self._memo("id_groups", lambda: correlate.correlate_by_id(self.links()))
+        return self._memo("id_groups", lambda: self._pin(correlate.correlate_by_id(self.links())))
 
     def time_clusters(self, window_seconds: int = 300) -> DataFrame:
         return self._memo(("time", window_seconds), lambda: correlate.correlate_by_time(

@@ -101,26 +101,51 @@ def is_accepted() -> Column:
     return (F.size(F.col(MISSING)) == 0) & ~F.col(BAD_TS)
 
 
-def clean_column(name: str, typ: str) -> Column:
-    value = T.normalise_null(name)
-    if typ == BIGINT:
-        return T.to_bigint(value).alias(name)
-    if typ == DOUBLE:
-        return T.to_double(value).alias(name)
-    if typ == TIMESTAMP:
-        return T.parse_instant(value).alias(name)
-    return value.alias(name)
+def passes_checks(feed: FeedContract) -> Column:
+    """Both checks as one plain predicate over the raw columns.
+
+    Same answer as :func:`is_accepted` after :func:`validate`, but without
+    the array of failing names, so the filter stays in generated code.
+    """
+    ok = ~bad_timestamp()
+    for n in feed.columns:
+        if n in feed.required:
+            ok = ok & ~T.is_missing_required(n)
+    return ok
+
+
+def _trimmed_name(name: str) -> str:
+    return f"_trim_{name}"
 
 
 def type_rows(df: DataFrame, feed: FeedContract) -> DataFrame:
-    """Null tokens to NULL, casts, instant parsing and the UTC ``event_date``."""
-    typed = df.select(*[clean_column(n, t) for n, t in feed.fields])
-    return typed.withColumn("event_date", F.to_date("timestamp"))
+    """Null tokens to NULL, casts, instant parsing and the UTC ``event_date``.
+
+    Three projections, so that each field's trimmed text is computed once and
+    reused by the null-token test, the number pattern and the cast (one
+    nested expression would repeat the trim many times per value).
+    """
+    trimmed = df.select(*feed.columns, *[T.stripped(n).alias(_trimmed_name(n)) for n in feed.columns])
+
+    def typed(name: str, typ: str) -> Column:
+        s = F.col(_trimmed_name(name))
+        present = F.col(name).isNotNull() & ~s.isin(T.NULL_TOKENS)
+        if typ == BIGINT:
+            return F.when(present, T.bigint_of_trimmed(s)).alias(name)
+        if typ == DOUBLE:
+            return F.when(present, T.double_of_trimmed(s)).alias(name)
+        if typ == TIMESTAMP:
+            return F.when(present, T.instant_of_trimmed(s)).alias(name)
+        return F.when(present, F.col(name)).alias(name)
+
+    cast = trimmed.select(*[typed(n, t) for n, t in feed.fields])
+    return cast.select(*[(T.finite(F.col(n)).alias(n) if t == DOUBLE else F.col(n)) for n, t in feed.fields],
+                       F.to_date("timestamp").alias("event_date"))
 
 
 def accepted_raw(raw: DataFrame, feed: FeedContract) -> DataFrame:
     """Raw text of the rows that pass both checks."""
-    return validate(raw, feed).filter(is_accepted()).select(*feed.columns)
+    return raw.filter(passes_checks(feed)).select(*feed.columns)
 
 
 def typed_rows(raw: DataFrame, feed: FeedContract) -> DataFrame:
