@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import parse_instant
 from fleetlens.plans.context import Fleet
-from fleetlens.session import prepare, store_path
+from fleetlens.session import prepare, run_concurrently, store_path
 from fleetlens.sources import feeds as fd
 from fleetlens.sources.contracts import FEEDS, contract
 
@@ -83,18 +83,21 @@ def write_feed_outputs(fleet: Fleet, out_dir: str, export: bool = True) -> None:
     scan task sorts its own rows and writes one file per day it holds, so a
     busy day never lands in a single task.
     """
-    for feed in FEEDS:
+    def outputs(feed):
         raw = fleet.raw(feed.code)
         typed = fd.typed_rows(raw, feed)
         sort_cols = [c for c in ("event_date", "atm_id", "timestamp") if c in typed.columns]
-        (typed.sortWithinPartitions(*sort_cols)
-         .write.mode("overwrite").partitionBy("event_date")
-         .parquet(posixpath.join(out_dir, "typed", feed.table)))
-        (fd.quarantine_rows(raw, feed).write.mode("overwrite")
-         .json(posixpath.join(out_dir, "quarantine", feed.table)))
+        yield lambda: (typed.sortWithinPartitions(*sort_cols)
+                       .write.mode("overwrite").partitionBy("event_date")
+                       .parquet(posixpath.join(out_dir, "typed", feed.table)))
+        yield lambda: (fd.quarantine_rows(raw, feed).write.mode("overwrite")
+                       .json(posixpath.join(out_dir, "quarantine", feed.table)))
         if export:
-            (fd.accepted_raw(raw, feed).write.mode("overwrite").option("header", True)
-             .option("escape", '"').csv(posixpath.join(out_dir, "staged", feed.table)))
+            yield lambda: (fd.accepted_raw(raw, feed).write.mode("overwrite").option("header", True)
+                           .option("escape", '"').csv(posixpath.join(out_dir, "staged", feed.table)))
+
+    # The outputs of different feeds are independent jobs.
+    run_concurrently([a for feed in FEEDS for a in outputs(feed)])
 
 
 def ingest_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -70,3 +70,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or store_path(spark, "checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def run_concurrently(actions, max_workers: int = 8) -> None:
+    """Run independent Spark actions (writes of different tables) as
+    concurrent jobs, so the scheduler can fill idle cores with tasks of
+    another table while one table's last task is still running.  Raises
+    the first failure after all actions end."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if not actions:
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+    for f in futures:
+        f.result()

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.operators import correlate, detections as D, rules as R
-from fleetlens.session import prepare, store_path
+from fleetlens.session import prepare, run_concurrently, store_path
 from fleetlens.sources import feeds as fd
 from fleetlens.sources.contracts import FEEDS, contract
 
@@ -103,6 +103,12 @@ def _read(spark: SparkSession, root: str, name: str, schema: str | None = None)
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint") if schema else None
 
 
+def _batch_slice(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame:
+    """Rows one batch wrote to a state table; the partition filter prunes the
+    read to that batch's folder."""
+    return spark.read.parquet(_path(root, name)).filter(F.col(BATCH) == int(batch_id)).drop(BATCH)
+
+
 def _before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
     df = _read(spark, root, name, STATE_SCHEMAS.get(name))
     return None if df is None else df.filter(F.col(BATCH) < batch_id)
@@ -173,17 +179,21 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        typed: dict[str, DataFrame] = {}
+        raws = {feed.code: batch.filter(F.col("source") == feed.code).select(*feed.columns) for feed in FEEDS}
+        # Typed and quarantine writes of different feeds are independent jobs.
+        run_concurrently(
+            [(lambda f=feed: _write(fd.typed_rows(raws[f.code], f), root, posixpath.join("typed", f.table),
+                                    batch_id)) for feed in FEEDS]
+            + [(lambda f=feed: _write(fd.quarantine_rows(raws[f.code], f), root,
+                                      posixpath.join("quarantine", f.table), batch_id)) for feed in FEEDS])
+        # Later steps read the written typed slices: typing runs once per
+        # batch and their lineage starts at stored files.
+        typed = {feed.code: _batch_slice(spark, root, posixpath.join("typed", feed.table), batch_id)
+                 for feed in FEEDS}
         progress = None
         for feed in FEEDS:
-            raw = batch.filter(F.col("source") == feed.code).select(*feed.columns)
-            checked = fd.validate(raw, feed)
-            t = fd.type_rows(checked.filter(fd.is_accepted()).select(*feed.columns), feed)
-            typed[feed.code] = t
-            _write(t, root, posixpath.join("typed", feed.table), batch_id)
-            _write(fd.quarantine_rows(raw, feed), root, posixpath.join("quarantine", feed.table), batch_id)
-            counts = fd.ingest_counts(raw, feed).crossJoin(
-                t.agg(F.max("timestamp").alias("last_event_ts")))
+            counts = fd.ingest_counts(raws[feed.code], feed).crossJoin(
+                typed[feed.code].agg(F.max("timestamp").alias("last_event_ts")))
             progress = counts if progress is None else progress.unionByName(counts)
         _write(progress, root, "progress", batch_id)
 
