@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import round_whole
 from fleetlens.operators import advice, features as feat, forest
 from fleetlens.plans.context import Fleet
-from fleetlens.session import fresh_path
+from fleetlens.session import fresh_path, run_concurrently
 from fleetlens.sources import store
 
 SCORE_COLUMNS = ["source", "timestamp", "atm_id", "anomaly_score", "is_anomaly", "model_version"]
@@ -53,9 +53,18 @@ def _score_source(fleet: Fleet, source: str, version: str, **fit_args) -> DataFr
 
 
 def score_all(fleet: Fleet, version: str, sources=feat.SCORED_SOURCES) -> DataFrame | None:
+    """Fit and score every source; the per-source fits are independent, so
+    their jobs run concurrently."""
+    sources = list(sources)
+    parts: dict[str, DataFrame | None] = {}
+
+    def fit_one(source: str) -> None:
+        parts[source] = _score_source(fleet, source, version)
+
+    run_concurrently([(lambda s=source: fit_one(s)) for source in sources])
     out = None
     for source in sources:
-        part = _score_source(fleet, source, version)
+        part = parts[source]
         if part is not None:
             out = part if out is None else out.unionByName(part)
     return out
