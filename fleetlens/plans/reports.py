@@ -143,3 +143,43 @@ def transaction_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Fleet(spark, data_dir)
     return R.transaction_trace(f.typed("ATMA"), f.typed("ATMH"), f.typed("TERM"), f.typed("KAFK"))
 
+
+
+# Plain SQL statements of five reports over the typed tables (views named
+# app_log, hardware_log, txn_metrics, service_log and host_metrics, as the
+# typed readers return them).  They state the reports' meaning in one place
+# and serve as an independent check of the DataFrame plans.
+_APP_ERROR = "event_type IN ('ERROR', 'TIMEOUT', 'NETWORK_DISCONNECT')"
+
+HOURLY_ERRORS_SQL = f"""
+SELECT strftime(timestamp, '%H') AS "hour", count(*) AS events,
+       count(*) FILTER (WHERE {_APP_ERROR}) AS errors
+FROM app_log WHERE timestamp IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_CPU_SQL = """
+SELECT strftime(timestamp, '%H') AS "hour",
+       round(avg(cpu_usage_percent)::DECIMAL(38, 10), 1)::DOUBLE AS avg_cpu,
+       round(max(cpu_usage_percent)::DECIMAL(38, 10), 1)::DOUBLE AS max_cpu
+FROM host_metrics WHERE cpu_usage_percent IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1
+"""
+
+SOURCE_CHECK_COUNTS_SQL = """
+SELECT 'kafk_failures' AS "check", count(*) AS "count" FROM txn_metrics WHERE failure_count > 0
+UNION ALL SELECT 'term_errors', count(*) FROM service_log WHERE log_level IN ('ERROR', 'FATAL')
+UNION ALL SELECT 'winos_cpu', count(*) FROM host_metrics WHERE cpu_usage_percent > 80
+"""
+
+FLEET_FIGURES_SQL = f"""
+SELECT (SELECT count(DISTINCT atm_id) FROM app_log) AS atm_count,
+       (SELECT count(*) FROM app_log WHERE {_APP_ERROR}) AS app_errors,
+       (SELECT count(*) FROM hardware_log WHERE severity IN ('CRITICAL', 'WARNING')) AS hardware_alerts,
+       (SELECT coalesce(round(avg(transaction_rate_tps)::DECIMAL(38, 10), 1)::DOUBLE, 0) FROM txn_metrics) AS mean_tps
+"""
+
+ATM_TXN_FAILURES_SQL = """
+SELECT atm_id, sum(failure_count) AS total_failures, avg(transaction_rate_tps) AS mean_tps,
+       coalesce(list_sort(list_distinct(list(transaction_failure_reason)
+                FILTER (WHERE transaction_failure_reason IS NOT NULL))), []) AS reasons
+FROM txn_metrics WHERE atm_id IS NOT NULL AND failure_count > 0 GROUP BY 1
+"""
