@@ -145,7 +145,7 @@ def transaction_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Plain SQL statements of five reports over the typed tables (views named
+# Plain SQL statements of eight reports over the typed tables (views named
 # app_log, hardware_log, txn_metrics, service_log and host_metrics, as the
 # typed readers return them).  They state the reports' meaning in one place
 # and serve as an independent check of the DataFrame plans.
@@ -183,3 +183,35 @@ SELECT atm_id, sum(failure_count) AS total_failures, avg(transaction_rate_tps) A
                 FILTER (WHERE transaction_failure_reason IS NOT NULL))), []) AS reasons
 FROM txn_metrics WHERE atm_id IS NOT NULL AND failure_count > 0 GROUP BY 1
 """
+
+ATM_STATE_SQL = f"""
+WITH groups AS (
+  SELECT atm_id, location_code, atm_status, max(timestamp) AS last_seen,
+         count(*) FILTER (WHERE {_APP_ERROR}) AS error_count
+  FROM app_log WHERE atm_id IS NOT NULL GROUP BY 1, 2, 3),
+totals AS (
+  SELECT atm_id, count(*) FILTER (WHERE {_APP_ERROR}) AS total_error_count
+  FROM app_log WHERE atm_id IS NOT NULL GROUP BY 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY atm_id ORDER BY last_seen DESC NULLS LAST,
+                               location_code ASC NULLS FIRST, atm_status ASC NULLS FIRST) AS rn
+  FROM groups)
+SELECT atm_id, location_code, atm_status, last_seen, error_count, total_error_count
+FROM ranked JOIN totals USING (atm_id) WHERE rn = 1
+"""
+
+ATM_LATEST_HOST_SQL = """
+SELECT atm_id, timestamp, cpu_usage_percent, memory_usage_percent, network_errors FROM (
+  SELECT *, row_number() OVER (PARTITION BY atm_id ORDER BY timestamp DESC, cpu_usage_percent DESC NULLS LAST,
+                               memory_usage_percent DESC NULLS LAST, network_errors DESC NULLS LAST) AS rn
+  FROM host_metrics WHERE atm_id IS NOT NULL AND timestamp IS NOT NULL)
+WHERE rn = 1
+"""
+
+ATM_RECENT_EVENTS_SQL = """
+SELECT atm_id, rn AS "rank", timestamp, event_type, message, atm_status FROM (
+  SELECT *, row_number() OVER (PARTITION BY atm_id ORDER BY timestamp DESC NULLS LAST,
+                               event_type ASC NULLS FIRST, message ASC NULLS FIRST) AS rn
+  FROM app_log WHERE atm_id IS NOT NULL)
+WHERE rn <= 6
+"""

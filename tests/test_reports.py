@@ -24,6 +24,12 @@ CASES = [
      ["atm_count", "app_errors", "hardware_alerts", "mean_tps"]),
     ("atm_txn_failures", reports.atm_txn_failures, reports.ATM_TXN_FAILURES_SQL,
      ["atm_id", "total_failures", "mean_tps", "reasons"]),
+    ("atm_state", reports.atm_state, reports.ATM_STATE_SQL,
+     ["atm_id", "location_code", "atm_status", "last_seen", "error_count", "total_error_count"]),
+    ("atm_latest_host", reports.atm_latest_host, reports.ATM_LATEST_HOST_SQL,
+     ["atm_id", "timestamp", "cpu_usage_percent", "memory_usage_percent", "network_errors"]),
+    ("atm_recent_events", reports.atm_recent_events, reports.ATM_RECENT_EVENTS_SQL,
+     ["atm_id", "rank", "timestamp", "event_type", "message", "atm_status"]),
 ]
 
 
