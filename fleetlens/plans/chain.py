@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.plans.context import Fleet
-from fleetlens.plans.ingest import ingest_counts, read_typed_table, write_feed_outputs
+from fleetlens.plans.ingest import read_typed_table, write_feed_outputs
 from fleetlens.plans.outliers import SCORE_COLUMNS, refresh_taxonomy, score_all, today_version
-from fleetlens.session import store_path
+from fleetlens.session import run_concurrently, store_path
 from fleetlens.sources import store
 from fleetlens.sources.contracts import CODES
 
@@ -26,23 +26,36 @@ def run_batch_chain(spark: SparkSession, data_dir: str, model_version: str | Non
     fleet = Fleet(spark, data_dir, run_ts=run_ts)
     out_dir = store_path(spark, "ingest")
     write_feed_outputs(fleet, out_dir)
-    typed_rows = ingest_counts(spark, data_dir).agg(F.sum("rows_accepted")).collect()[0][0] or 0
 
     staged = Fleet(spark, data_dir, run_ts=fleet.run_ts)
     for code in CODES:
         staged._typed[code] = read_typed_table(spark, out_dir, code)
+    # The typed tables hold exactly the accepted rows; Parquet footers count them.
+    typed_rows = sum(staged._typed[code].count() for code in CODES)
 
     refresh_taxonomy(staged, None)
-    dets = store.replace(staged.detections(), "detections")
     version = model_version or today_version()
-    scores = score_all(staged, version)
-    n_scores = 0
-    if scores is not None:
-        stored = store.replace_slice(scores, "scores", ["model_version", "source"])
-        current = stored.filter(F.col("model_version") == version).select(*SCORE_COLUMNS)
+    done: dict[str, object] = {}
+
+    def detect() -> None:
+        done["dets"] = store.replace(staged.detections(), "detections")
+
+    def score() -> None:
+        scores = score_all(staged, version)
+        if scores is not None:
+            stored = store.replace_slice(scores, "scores", ["model_version", "source"])
+            done["scores"] = stored.filter(F.col("model_version") == version).select(*SCORE_COLUMNS)
+
+    # Detection and scoring both read only the typed tables, so they run as
+    # concurrent jobs; the taxonomy and incidents wait for their inputs.
+    run_concurrently([detect, score])
+    dets = done["dets"]
+    current = done.get("scores")
+    if current is not None:
         n_scores = current.count()
         taxonomy = refresh_taxonomy(staged, current)
     else:
+        n_scores = 0
         taxonomy = store.latest_version(spark, "taxonomy")
     inc = store.replace(staged.use_detections(dets).incidents(), "incidents")
 
