@@ -133,3 +133,28 @@ def refresh_results(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFr
     inc = store.read(spark, "incidents")
     return dets.select(F.lit("detections").alias("table_name"), F.count(F.lit(1)).alias("row_count")) \
         .unionByName(inc.select(F.lit("incidents").alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+
+
+# Plain SQL statements of the first two correlation steps over the typed
+# tables (views app_log, hardware_log, txn_metrics and service_log) and the
+# detections table (view detections); an independent check of the plans.
+_LINKABLE_IDS = """(SELECT DISTINCT * FROM (
+    SELECT 'ATMA' AS source, atm_id, correlation_id FROM app_log
+    UNION ALL SELECT 'ATMH', atm_id, correlation_id FROM hardware_log
+    UNION ALL SELECT 'KAFK', atm_id, correlation_id FROM txn_metrics
+    UNION ALL SELECT 'TERM', atm_id, correlation_id FROM service_log)
+  WHERE correlation_id IS NOT NULL AND correlation_id <> '')"""
+
+DETECTION_LINKS_SQL = f"""
+SELECT DISTINCT d.anomaly_type, d.source, d.atm_id, i.correlation_id
+FROM detections d JOIN {_LINKABLE_IDS} i
+  ON d.source = i.source AND (d.atm_id = 'N/A' OR d.atm_id = i.atm_id)
+WHERE d.source IN ('ATMA', 'ATMH', 'KAFK', 'TERM')
+"""
+
+CORRELATION_GROUPS_SQL = f"""
+SELECT correlation_id,
+       list_sort(list_distinct(list(anomaly_type || '|' || source || '|' || atm_id))) AS members,
+       count(DISTINCT source) AS n_sources
+FROM ({DETECTION_LINKS_SQL}) GROUP BY 1 HAVING count(DISTINCT source) >= 2
+"""

@@ -1,11 +1,12 @@
-"""Reports against their plain SQL statements, run by DuckDB over the typed tables."""
+"""Reports and correlation steps against their plain SQL statements, run by
+DuckDB over the typed tables and the detections table."""
 
 import os
 
 import duckdb
 import pytest
 
-from fleetlens.plans import ingest, reports
+from fleetlens.plans import detect, ingest, reports
 from helpers import duck_rows, rows_of
 
 TYPED = {
@@ -43,6 +44,9 @@ def typed_views(request, spark, data_root, tmp_path_factory):
         path = str(out / name)
         reader(spark, folder).write.parquet(path)
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path}/*.parquet'")
+    dets = str(out / "detections")
+    detect.detections(spark, folder).write.parquet(dets)
+    con.sql(f"CREATE VIEW detections AS SELECT * FROM '{dets}/*.parquet'")
     return folder, con
 
 
@@ -59,3 +63,17 @@ def test_hourly_peak_is_earliest_busiest_hour(spark, typed_views):
     assert len(peaks) == 1
     top = max(r.errors for r in rows)
     assert peaks[0].hour == min(r.hour for r in rows if r.errors == top)
+
+
+LINK_CASES = [
+    ("detection_links", detect.detection_links, detect.DETECTION_LINKS_SQL,
+     ["anomaly_type", "source", "atm_id", "correlation_id"]),
+    ("correlate_by_id", detect.correlate_by_id, detect.CORRELATION_GROUPS_SQL,
+     ["correlation_id", "members", "n_sources"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,cols", LINK_CASES, ids=[c[0] for c in LINK_CASES])
+def test_correlation_steps_match_sql(spark, typed_views, name, job, sql, cols):
+    folder, con = typed_views
+    assert rows_of(job(spark, folder).select(*cols)) == duck_rows(con, sql)
