@@ -194,7 +194,7 @@ def document_links(texts: DataFrame, shared: DataFrame, possible: DataFrame, wor
         a, b = rows, rows[root]
         return pa.table([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
-    return (stored(member, "group-blocks").join(texts.select("row", "text"), "row").groupBy("hub", "i", "j")
+    return (stored(member, "group-blocks").hint("merge").join(texts.select("row", "text"), "row").groupBy("hub", "i", "j")
             .applyInArrow(compare, "a long, b long"))
 
 
@@ -208,7 +208,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS, id_c
     shared = shared_shingles(table.where("prefix is not null"))
     possible = stored(still_possible(shared, table, percent, SHARES[0]), "possible")
     for share in SHARES[1:]:
-        texts = stored(texts.join(possible.select("row"), "row"), "possible-texts")
+        # Both sides grow with the corpus, so they are merged at every size.
+        texts = stored(texts.join(possible.select("row").hint("merge"), "row"), "possible-texts")
 
         def longer(batches, share=share):
             unpack = zstandard.ZstdDecompressor()
