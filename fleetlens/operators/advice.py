@@ -29,7 +29,7 @@ CONFIDENCE_CEILING = "0.99"
 
 def accepted_votes(votes: DataFrame, remedies: DataFrame) -> DataFrame:
     """Votes that are exactly 'like' or 'dislike' on a known anomaly type."""
-    known = F.broadcast(remedies.select("anomaly_type").distinct())
+    known = (remedies.select("anomaly_type").distinct())
     ok = votes.filter(F.col("vote").isin(VOTES)).join(known, ["anomaly_type"], "left_semi")
     return ok.select("id", "anomaly_type", F.coalesce("atm_id", F.lit("")).alias("atm_id"), "vote",
                      "user_role", "created_at")
@@ -45,7 +45,7 @@ def adjusted_confidence(votes: DataFrame, remedies: DataFrame) -> DataFrame:
     """Base confidence moved by votes, damped, clamped to [0.10, 0.99] and
     rounded half up to two decimals, computed in decimal arithmetic."""
     counts = vote_counts(accepted_votes(votes, remedies))
-    r = F.broadcast(remedies.select("anomaly_type", "confidence_base"))
+    r = (remedies.select("anomaly_type", "confidence_base"))
     joined = r.join(counts, ["anomaly_type"], "left").fillna(0, ["likes", "dislikes"])
     base = F.col("confidence_base").cast("decimal(20,10)")
     delta = (F.lit(VOTE_WEIGHT).cast("decimal(4,2)") * (F.col("likes") - F.col("dislikes")).cast("decimal(20,0)")
@@ -62,7 +62,7 @@ def recommendations(dets: DataFrame, remedies: DataFrame, confidence: DataFrame)
     pick = F.struct(severity_rank().alias("s"), F.col("source").alias("b"))
     per_pair = dets.groupBy("anomaly_type", "atm_id").agg(
         F.min_by(F.struct("severity", "source"), pick).alias("p"))
-    r = F.broadcast(remedies.select("anomaly_type", "name", "root_cause", "steps", "explanation")
+    r = (remedies.select("anomaly_type", "name", "root_cause", "steps", "explanation")
                     .join(confidence.select("anomaly_type", "confidence"), ["anomaly_type"], "left"))
     joined = per_pair.join(r, ["anomaly_type"], "inner").select(
         "anomaly_type", "atm_id", F.col("p.severity").alias("severity"), F.col("p.source").alias("source"),
@@ -135,7 +135,7 @@ def static_classes(remedies: DataFrame | None) -> DataFrame:
         rows.append((t, ANOMALY_NAMES[t], SEVERITIES[t], sources, "static"))
     seed = spark.createDataFrame(rows, "anomaly_type string, anomaly_name string, severity string, "
                                        "source string, discovery_method string")
-    causes = F.broadcast(remedies.select("anomaly_type", F.col("root_cause").alias("description")))
+    causes = (remedies.select("anomaly_type", F.col("root_cause").alias("description")))
     return seed.join(causes, ["anomaly_type"], "left")
 
 
@@ -200,7 +200,7 @@ def anomaly_breakdown(dets: DataFrame, confidence: DataFrame) -> DataFrame:
     first_two = F.array_join(F.slice("atms", 1, 2), ", ")
     label = F.when(F.col("atm_count") > 2, F.concat(first_two, F.lit(" +"), (F.col("atm_count") - 2)
                                                      .cast("string"), F.lit(" more"))).otherwise(first_two)
-    joined = per_type.join(F.broadcast(confidence.select("anomaly_type", "confidence")), ["anomaly_type"], "left")
+    joined = per_type.join((confidence.select("anomaly_type", "confidence")), ["anomaly_type"], "left")
     w = Window.orderBy(F.col("crit").desc(), F.col("groups").desc(), F.col("anomaly_type").asc())
     return joined.select(
         F.row_number().over(w).cast("bigint").alias("rank"), "anomaly_type",

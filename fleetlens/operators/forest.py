@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -34,8 +34,6 @@ from fleetlens.session import ensure_checkpoint_dir
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = ("tree int, node int, feature int, threshold double, left_child int, right_child int, "
                "size bigint, depth int")
-POOL_PER_TREE = 4          # pool rows drawn per tree sample slot
-EXACT_QUANTILE_MAX_ROWS = 2_000_000
 
 
 def average_path_length(n: np.ndarray | float) -> np.ndarray:
@@ -129,8 +127,7 @@ def _fit_trees(psi: int, seed: int, n_features: int):
 
 
 def fit(features: DataFrame, n_trees: int = 100, contamination: float = 0.05, seed: int = 42,
-        max_samples: int = 256, feature_names: list[str] | None = None,
-        exact_quantile: bool | None = None) -> tuple[ForestModel, DataFrame]:
+        max_samples: int = 256, feature_names: list[str] | None = None) -> tuple[ForestModel, DataFrame]:
     """Fit a forest on ``features`` (columns ``features`` ARRAY<DOUBLE> and
     ``row_key`` BIGINT) and return it with the training rows scored.
 
@@ -152,29 +149,24 @@ def fit(features: DataFrame, n_trees: int = 100, contamination: float = 0.05, se
                                       "size", "depth"])
         return ForestModel(empty, 0, 0.0, n_features, feature_names or [], n_trees, contamination,
                            seed), features.withColumn("raw_score", F.lit(None).cast("double"))
-    pool_rows = POOL_PER_TREE * n_trees * psi
-    p = min(1.0, pool_rows / n)
-    unit = (F.abs(F.xxhash64(F.col("row_key"), F.lit(seed))) % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-    pool = features.filter(unit < p).select("row_key", "features")
-    share = min(1.0, 2.0 * psi / max(1.0, p * n))
-    per_tree = pool.select("row_key", "features", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    prio = (F.abs(F.xxhash64(F.col("row_key"), F.col("tree"), F.lit(seed + 1))) % F.lit(1_000_000_007)) \
-        / F.lit(1_000_000_007.0)
-    per_tree = per_tree.withColumn("prio", prio)
-    if share < 1.0:
-        per_tree = per_tree.filter(F.col("prio") < F.lit(min(1.0, share * 1.5)))
-    from pyspark.sql import Window
+    # Every row picks its trees by a seeded hash; about twice as many rows as a
+    # tree needs pass, and the lowest hashes of them make its sample.
+    def draw(tree):
+        return (F.abs(F.xxhash64("row_key", tree, F.lit(seed))) % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
+
+    share = F.lit(min(1.0, 2.0 * psi / n))
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: draw(tree) < share)
+    per_tree = features.select("row_key", "features", F.explode(trees).alias("tree")).withColumn("prio", draw(F.col("tree")))
     w = Window.partitionBy("tree").orderBy("prio", "row_key")
     sample = per_tree.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= psi).drop("_n")
     nodes = sample.groupBy("tree").applyInPandas(_fit_trees(psi, seed, n_features), NODE_SCHEMA)
     nodes_pd = nodes.toPandas()
     model = ForestModel(nodes_pd, psi, 0.0, n_features, feature_names or [], n_trees, contamination, seed)
     scored = raw_scores(features, model).checkpoint(eager=True)
-    if exact_quantile is None:
-        exact_quantile = n <= EXACT_QUANTILE_MAX_ROWS
-    q = (F.percentile("raw_score", F.lit(contamination)) if exact_quantile
-         else F.percentile_approx("raw_score", F.lit(contamination), F.lit(100000)))
-    model.offset = float(scored.agg(q.alias("q")).collect()[0]["q"])
+    # The offset lies between the score at the contamination rank and the next higher one.
+    edge = scored.agg(F.percentile_approx("raw_score", F.lit(contamination), F.lit(100000)).alias("q")).first()["q"]
+    above = scored.where(F.col("raw_score") > F.lit(edge)).agg(F.min("raw_score").alias("q")).first()["q"]
+    model.offset = float(edge if above is None else (edge + above) / 2)
     return model, scored
 
 

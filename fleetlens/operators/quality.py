@@ -68,7 +68,8 @@ def _rule_checks(typed: DataFrame, feed: FeedContract) -> list[tuple[str, str, C
         if f in cols:
             out.append(("range", f, ~F.col(f).between(0, 100)))
     if {"memory_usage_percent", "memory_used_mb", "memory_total_mb"} <= cols:
-        implied = F.lit(100.0) * F.col("memory_used_mb") / F.col("memory_total_mb")
+        # A total of 0 implies no percentage, so it breaks no rule here.
+        implied = F.try_divide(F.lit(100.0) * F.col("memory_used_mb"), F.col("memory_total_mb"))
         out.append(("consistency", "memory_usage_percent",
                     F.abs(F.col("memory_usage_percent") - implied) > MEMORY_TOLERANCE))
     return out

@@ -195,7 +195,7 @@ def out_of_order(txn: DataFrame) -> DataFrame:
     later = keys.alias("l")
     earlier = keys.select(
         F.col("kafka_partition").alias("e_partition"),
-        (F.col("kafka_offset") + 1).alias("e_next_offset"),
+        F.try_add(F.col("kafka_offset"), F.lit(1)).alias("e_next_offset"),
         F.col("timestamp").alias("prev_timestamp"),
     )
     pairs = later.join(
@@ -282,7 +282,8 @@ def alert_messages(found: DataFrame) -> DataFrame:
     """One readable single-line alert per finding."""
     atm = F.coalesce(F.col("atm_id"), F.lit("N/A"))
     when = F.coalesce(F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"), F.lit("unknown time"))
-    detail = F.regexp_replace(F.coalesce(F.col("description"), F.lit("")), r"[\r\n]+", " ")
+    detail = F.coalesce(F.col("description"), F.lit(""))
     msg = F.concat(F.lit("["), F.col("anomaly_type"), F.lit("] "), F.col("source"), F.lit(" at "), when,
                    F.lit(" on ATM "), atm, F.lit(": "), detail)
-    return found.select("anomaly_type", "source", "timestamp", atm.alias("atm_id"), msg.alias("message"))
+    return found.select("anomaly_type", "source", "timestamp", atm.alias("atm_id"),
+                        F.regexp_replace(msg, r"\R+", " ").alias("message"))

@@ -210,3 +210,12 @@ SELECT * FROM (
          id, anomaly_type, atm_id, action_label, user_role, created_at
   FROM ({ACCEPTED_ACTIONS_SQL})) WHERE rank <= 20
 """
+
+
+def remedy_lookup(spark: SparkSession, data_dir: str, anomaly_type: str | None = "A1") -> DataFrame:
+    """The remedy of one anomaly type with its vote-adjusted confidence; no
+    row for a type without a rule.  The type is compared as exact text."""
+    fleet = Fleet(spark, data_dir)
+    rule = remedies(fleet).where(F.col("anomaly_type") == F.lit(anomaly_type).cast("string"))
+    return rule.join(fleet_confidence(fleet).select("anomaly_type", "confidence"), ["anomaly_type"]).select(
+        "anomaly_type", "name", "root_cause", "steps", "explanation", "confidence")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.plans.context import Fleet
 from fleetlens.plans.ingest import read_typed_table, write_feed_outputs
 from fleetlens.plans.outliers import SCORE_COLUMNS, refresh_taxonomy, score_all, today_version
-from fleetlens.session import run_concurrently, store_path
+from fleetlens.session import store_path
 from fleetlens.sources import store
 from fleetlens.sources.contracts import CODES
 
@@ -46,9 +46,8 @@ def run_batch_chain(spark: SparkSession, data_dir: str, model_version: str | Non
             stored = store.replace_slice(scores, "scores", ["model_version", "source"])
             done["scores"] = stored.filter(F.col("model_version") == version).select(*SCORE_COLUMNS)
 
-    # Detection and scoring both read only the typed tables, so they run as
-    # concurrent jobs; the taxonomy and incidents wait for their inputs.
-    run_concurrently([detect, score])
+    detect()
+    score()
     dets = done["dets"]
     current = done.get("scores")
     if current is not None:

@@ -94,7 +94,8 @@ def write_feed_outputs(fleet: Fleet, out_dir: str, export: bool = True) -> None:
                        .json(posixpath.join(out_dir, "quarantine", feed.table)))
         if export:
             yield lambda: (fd.accepted_raw(raw, feed).write.mode("overwrite").option("header", True)
-                           .option("escape", '"').csv(posixpath.join(out_dir, "staged", feed.table)))
+                           .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+                           .option("ignoreTrailingWhiteSpace", False).csv(posixpath.join(out_dir, "staged", feed.table)))
 
     # The outputs of different feeds are independent jobs.
     run_concurrently([a for feed in FEEDS for a in outputs(feed)])
@@ -114,7 +115,9 @@ def ingest_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def read_typed_table(spark: SparkSession, out_dir: str, code: str) -> DataFrame:
     """A typed table written by :func:`ingest_feeds`, columns in contract order."""
     feed = contract(code)
-    df = spark.read.parquet(posixpath.join(out_dir, "typed", feed.table))
+    # A feed without accepted rows leaves no file to take the schema from.
+    schema = fd.typed_rows(fd.empty_raw(spark, feed), feed).schema
+    df = spark.read.schema(schema).parquet(posixpath.join(out_dir, "typed", feed.table))
     return df.select(*feed.columns, "event_date")
 
 

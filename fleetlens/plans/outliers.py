@@ -119,6 +119,14 @@ def taxonomy_list(spark: SparkSession, data_dir: str, method: str | None = None)
     return advice.taxonomy_list(taxonomy_refresh(spark, data_dir), method)
 
 
+def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored metric row labelled -1 (outlier) or 1 (normal), next to
+    its decision value, for which lower is stranger."""
+    scores = outlier_scores(spark, data_dir, write=False)
+    return scores.select("source", "timestamp", "atm_id", "anomaly_score",
+                         F.when(F.col("anomaly_score") < 0, -1).otherwise(1).cast("int").alias("prediction"))
+
+
 def outlier_summary(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
     """Rows scored, outliers and flagged percent per source and overall, for
     the latest model version."""

@@ -72,6 +72,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def path_is_missing(error: Exception) -> bool:
+    """Whether a read failed because nothing is stored there.  Any other
+    failure must be raised: a table that cannot be read is not an empty one."""
+    condition = getattr(error, "getCondition", None)
+    return condition is not None and condition() == "PATH_NOT_FOUND"
+
+
 def run_concurrently(actions, max_workers: int = 8) -> None:
     """Run independent Spark actions (writes of different tables) as
     concurrent jobs, so the scheduler can fill idle cores with tasks of

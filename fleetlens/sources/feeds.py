@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.functions import text as T
+from fleetlens.session import path_is_missing
 from fleetlens.sources.contracts import (
     BIGINT, DOUBLE, FEEDS, TIMESTAMP, FeedContract, contract,
 )
@@ -57,11 +58,22 @@ def read_raw(spark: SparkSession, data_dir: str, feed: FeedContract | str) -> Da
 
 
 def read_json_feed(spark: SparkSession, path: str, feed: FeedContract | str) -> DataFrame:
-    """Raw rows from JSON files (a JSON array per file or JSON lines)."""
+    """Raw rows from JSON files: each holds JSON lines or one JSON array.
+
+    Files of JSON lines are split among tasks; only those with a line that
+    opens an array are read as one document each."""
     feed = contract(feed) if isinstance(feed, str) else feed
-    df = (spark.read.schema(feed.raw_schema).option("multiLine", True)
-          .option("primitivesAsString", True).json(path))
-    return project_contract(df, feed)
+    lines = spark.read.text(path)
+    name = F.col("_metadata.file_path")
+    arrays = {r.f for r in lines.where(F.ltrim("value").startswith("[")).select(name.alias("f")).distinct().collect()}
+    others = {r.f for r in lines.select(name.alias("f")).distinct().collect()} - arrays
+    out = empty_raw(spark, feed)
+    for files, whole in ((arrays, True), (others, False)):
+        if files:
+            df = (spark.read.schema(feed.raw_schema).option("multiLine", whole)
+                  .option("primitivesAsString", True).json(sorted(files)))
+            out = out.unionByName(project_contract(df, feed))
+    return out
 
 
 def read_csv_feed(spark: SparkSession, path: str, feed: FeedContract | str) -> DataFrame:
@@ -200,7 +212,9 @@ class FleetData:
         if code not in self._raw:
             try:
                 self._raw[code] = read_raw(self.spark, self.data_dir, contract(code))
-            except AnalysisException:
+            except AnalysisException as e:
+                if not path_is_missing(e):
+                    raise
                 self._raw[code] = None
         return self._raw[code]
 
@@ -222,7 +236,9 @@ class FleetData:
         if name not in self._tables:
             try:
                 self._tables[name] = self.spark.read.parquet(table_path(self.data_dir, name))
-            except AnalysisException:
+            except AnalysisException as e:
+                if not path_is_missing(e):
+                    raise
                 self._tables[name] = None
         return self._tables[name]
 

@@ -15,8 +15,9 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from fleetlens.session import store_path
+from fleetlens.session import path_is_missing, store_path
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -60,7 +61,9 @@ def read(spark: SparkSession, name: str) -> DataFrame | None:
     path = table_location(spark, name)
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if not path_is_missing(e):
+            raise
         return None
 
 
@@ -71,7 +74,9 @@ def _version_log(spark: SparkSession, name: str) -> str:
 def _committed(spark: SparkSession, name: str) -> list[int]:
     try:
         rows = spark.read.parquet(_version_log(spark, name)).agg(F.max("version")).collect()
-    except Exception:
+    except AnalysisException as e:
+        if not path_is_missing(e):
+            raise
         return []
     top = rows[0][0] if rows else None
     return [] if top is None else [int(top)]

@@ -1,7 +1,8 @@
 """Streaming intake of the seven feeds with Structured Streaming.
 
 One streaming query reads every feed as a stream of new Parquet files in a
-data folder (files named ``<table>*.parquet``), unions them into one wide
+data folder (files named ``<table>*.parquet``, or part files in folders of
+such a name), unions them into one wide
 frame and hands each micro-batch to :func:`process_batch`, which
 
 1. validates and types the batch and appends typed rows, quarantined rows
@@ -32,10 +33,11 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.operators import correlate, detections as D, rules as R
-from fleetlens.session import prepare, run_concurrently, store_path
+from fleetlens.session import path_is_missing, prepare, run_concurrently, store_path
 from fleetlens.sources import feeds as fd
 from fleetlens.sources.contracts import FEEDS, contract
 
@@ -54,6 +56,11 @@ STATE_SCHEMAS = {
     "out_of_order": "anomaly_type string, source string, kafka_partition bigint, kafka_offset bigint, "
                     "timestamp timestamp, prev_timestamp timestamp, atm_id string, correlation_id string",
     "ids": "source string, atm_id string, correlation_id string",
+    "detections": "anomaly_type string, source string, atm_id string, anomaly_name string, severity string, "
+                  "detection_timestamp timestamp, _latest struct<timestamp: timestamp, description: string>, "
+                  "event_count bigint",
+    "incidents": "incident_id string, atm_ids array<string>, sources array<string>, anomaly_types array<string>, "
+                 "severity string, event_count bigint, earliest_ts timestamp, latest_ts timestamp, strategy string",
 }
 
 
@@ -65,10 +72,10 @@ def state_root(spark: SparkSession, data_dir: str) -> str:
 
 def feed_stream(spark: SparkSession, data_dir: str, feed, max_files_per_trigger: int | None = None) -> DataFrame:
     """New raw files of one feed as a stream, in the wide text shape."""
-    reader = spark.readStream.schema(feed.raw_schema).option("pathGlobFilter", f"{feed.table}*.parquet")
+    reader = spark.readStream.schema(feed.raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(data_dir)
+    raw = reader.parquet(posixpath.join(data_dir, f"{feed.table}*.parquet"))
     present = set(feed.columns)
     return raw.select(F.lit(feed.code).alias("source"), *[
         (F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in ALL_COLUMNS])
@@ -96,29 +103,28 @@ def _write(df: DataFrame, root: str, name: str, batch_id: int) -> None:
      .partitionBy(BATCH).parquet(_path(root, name)))
 
 
-def _read(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame | None:
+def _read(spark: SparkSession, root: str, name: str, schema: str | StructType | None = None) -> DataFrame:
+    """A state table with a known schema, since a batch without rows leaves no
+    file to take it from; empty when no batch has written it yet."""
+    schema = schema or STATE_SCHEMAS[name]
+    known = spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("bigint"))
     try:
-        return spark.read.parquet(_path(root, name))
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, {BATCH} bigint") if schema else None
+        return spark.read.schema(known.schema).parquet(_path(root, name))
+    except AnalysisException as e:
+        if not path_is_missing(e):
+            raise
+        return known
 
 
-def _batch_slice(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame:
+def _batch_slice(spark: SparkSession, root: str, name: str, batch_id: int, schema: StructType) -> DataFrame:
     """Rows one batch wrote to a state table; the partition filter prunes the
     read to that batch's folder."""
-    return spark.read.parquet(_path(root, name)).filter(F.col(BATCH) == int(batch_id)).drop(BATCH)
-
-
-def _before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
-    df = _read(spark, root, name, STATE_SCHEMAS.get(name))
-    return None if df is None else df.filter(F.col(BATCH) < batch_id)
+    return _read(spark, root, name, schema).filter(F.col(BATCH) == int(batch_id)).drop(BATCH)
 
 
 def _latest(spark: SparkSession, root: str, name: str, below: int | None = None) -> DataFrame | None:
     """The newest version of a versioned table (optionally older than ``below``)."""
     df = _read(spark, root, name)
-    if df is None:
-        return None
     if below is not None:
         df = df.filter(F.col(BATCH) < below)
     top = df.agg(F.max(BATCH)).collect()[0][0]
@@ -158,16 +164,19 @@ def detections_view(state: DataFrame, detected_at: dt.datetime) -> DataFrame:
 
 def _new_pairs(batch_keys: DataFrame, prior_keys: DataFrame) -> DataFrame:
     """Out-of-order pairs with at least one row in this batch."""
-    both = prior_keys.select(*batch_keys.columns).withColumn("_new", F.lit(False)) \
-        .unionByName(batch_keys.withColumn("_new", F.lit(True)))
-    later = both.alias("l")
-    earlier = both.select(F.col("kafka_partition").alias("e_partition"),
-                          (F.col("kafka_offset") + 1).alias("e_next"), F.col("timestamp").alias("prev_timestamp"),
-                          F.col("_new").alias("e_new"))
-    pairs = later.join(earlier, (F.col("l.kafka_partition") == F.col("e_partition"))
-                       & (F.col("l.kafka_offset") == F.col("e_next"))
-                       & (F.col("l.timestamp") < F.col("prev_timestamp")), "inner") \
-        .filter(F.col("l._new") | F.col("e_new"))
+    prior_keys = prior_keys.select(*batch_keys.columns)
+
+    def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        earlier = earlier.select(F.col("kafka_partition").alias("e_partition"),
+                                 F.try_add(F.col("kafka_offset"), F.lit(1)).alias("e_next"),
+                                 F.col("timestamp").alias("prev_timestamp"))
+        return later.alias("l").join(earlier, (F.col("l.kafka_partition") == F.col("e_partition"))
+                                     & (F.col("l.kafka_offset") == F.col("e_next"))
+                                     & (F.col("l.timestamp") < F.col("prev_timestamp")), "inner")
+
+    # New rows against all, and old rows against new ones: old pairs are not built again.
+    pairs = matched(batch_keys, prior_keys.unionByName(batch_keys)).unionByName(matched(prior_keys, batch_keys))
+    pairs = pairs.alias("l")
     return pairs.select(F.lit("A7").alias("anomaly_type"), F.lit("KAFK").alias("source"),
                         F.col("l.kafka_partition").alias("kafka_partition"),
                         F.col("l.kafka_offset").alias("kafka_offset"), F.col("l.timestamp").alias("timestamp"),
@@ -188,8 +197,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
                                       posixpath.join("quarantine", f.table), batch_id)) for feed in FEEDS])
         # Later steps read the written typed slices: typing runs once per
         # batch and their lineage starts at stored files.
-        typed = {feed.code: _batch_slice(spark, root, posixpath.join("typed", feed.table), batch_id)
-                 for feed in FEEDS}
+        typed = {feed.code: _batch_slice(spark, root, posixpath.join("typed", feed.table), batch_id,
+                                         fd.typed_rows(raws[feed.code], feed).schema) for feed in FEEDS}
         progress = None
         for feed in FEEDS:
             counts = fd.ingest_counts(raws[feed.code], feed).crossJoin(
@@ -201,7 +210,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
             .filter(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull()
                     & F.col("timestamp").isNotNull())
         _write(keys, root, "kafka_keys", batch_id)
-        prior = _before(spark, root, "kafka_keys", batch_id).drop(BATCH)
+        prior = _read(spark, root, "kafka_keys").filter(F.col(BATCH) < batch_id).drop(BATCH)
         _write(_new_pairs(keys, prior), root, "out_of_order", batch_id)
         pairs = _read(spark, root, "out_of_order").filter(F.col(BATCH) == batch_id)
 
@@ -218,7 +227,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
         ids = correlate.correlation_ids({c: typed[c] for c in correlate.LINKED_SOURCES})
         _write(ids, root, "ids", batch_id)
         all_ids = _read(spark, root, "ids").filter(F.col(BATCH) <= batch_id).drop(BATCH).distinct()
-        dets = detections_view(_latest(spark, root, "detections", below=batch_id + 1), detected_at)
+        latest = _latest(spark, root, "detections", below=batch_id + 1)
+        dets = detections_view(state.limit(0) if latest is None else latest, detected_at)
         groups = correlate.correlate_by_id(correlate.links_from_ids(dets, all_ids))
         clusters = correlate.correlate_by_time(dets, groups)
         _write(correlate.incidents(dets, groups, clusters, detected_at), root, "incidents", batch_id)
@@ -309,4 +319,5 @@ def out_of_order_pairs(spark: SparkSession, root: str) -> DataFrame:
 def typed_table(spark: SparkSession, root: str, code: str) -> DataFrame:
     """The typed rows a stream has appended for one feed."""
     feed = contract(code)
-    return spark.read.parquet(_path(root, posixpath.join("typed", feed.table))).drop(BATCH)
+    schema = fd.typed_rows(fd.empty_raw(spark, feed), feed).schema
+    return _read(spark, root, posixpath.join("typed", feed.table), schema).drop(BATCH)
