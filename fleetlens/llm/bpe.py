@@ -54,11 +54,11 @@ class Transducer:
 
     START = ((b"", -1, ()),)
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 200_000):
         self.ranks, self.most_states = ranks, most_states
         self.tokens = {i: t for t, i in ranks.items()}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
-        self.begun = {t[:k] for t in ranks for k in range(1, len(t) + 1)}
+        self.begun = {b: b for t in ranks for k in range(1, len(t) + 1) for b in (t[:k],)}
         self.forget()
 
     def forget(self) -> None:
@@ -115,8 +115,8 @@ class Transducer:
         """The state after one more byte and the tokens that are now certain."""
         readings = []
         for begun, before, waiting in self.states[number]:
-            grown = begun + byte
-            if grown not in self.begun:
+            grown = self.begun.get(begun + byte)  # one object for equal bytes, whatever the number of states
+            if grown is None:
                 continue
             readings.append((grown, before, waiting))
             token = self.ranks.get(grown)

@@ -42,14 +42,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def worker_cache(name: str, make):
-    """An object kept for the life of a Python worker and shared by its tasks.
+    """An object that a Python worker keeps for its next tasks, until another is
+    asked for: what one operator has learnt does not take memory from the next.
 
     Functions are shipped to the workers by value, so a module variable would
     start afresh in every task."""
     kept = sys.modules.setdefault("_fleetlens_worker", types.ModuleType("_fleetlens_worker")).__dict__
-    if name not in kept:
-        kept[name] = make()
-    return kept[name]
+    if kept.get("name") != name:
+        kept["value"] = None
+        kept["value"], kept["name"] = make(), name
+    return kept["value"]
 
 
 def filesystem(path: str):

@@ -68,7 +68,7 @@ class PieceEncoder:
     The memo of known pieces is emptied when it holds ``most`` of them, so
     memory stays bounded whatever the corpus."""
 
-    def __init__(self, encode: Callable[[list[str]], list], most: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[str]], list], most: int = 1_000_000):
         self.encode, self.most, self.classes = encode, most, character_classes()
         self.scale = self.unscale = powers(0, 1)
         self.forget()
@@ -137,7 +137,7 @@ class PieceEncoder:
         ids = self.pool[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1])]
         return ids, np.concatenate([[0], ends])[np.searchsorted(begin, bounds)]
 
-    def by_size(self, texts: list[str | None], most_chars: int = 1 << 21):
+    def by_size(self, texts: list[str | None], most_chars: int = 1 << 20):
         """Like a call, for groups of texts of bounded size (a longer text is a
         group alone): the place of the first text, its group's ids and bounds."""
         at, fill = 0, 0
