@@ -18,7 +18,7 @@ def session(spark: SparkSession) -> SparkSession:
     """Pin the session settings, with Arrow batches bounded by bytes as well
     as by rows, so that long texts cannot swell a Python worker."""
     prepare(spark)
-    spark.conf.set(BATCH_BYTES, str(16 << 20))
+    spark.conf.set(BATCH_BYTES, str(4 << 20))
     return spark
 
 

@@ -137,7 +137,7 @@ class PieceEncoder:
         ids = self.pool[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1])]
         return ids, np.concatenate([[0], ends])[np.searchsorted(begin, bounds)]
 
-    def by_size(self, texts: list[str | None], most_chars: int = 1 << 20):
+    def by_size(self, texts: list[str | None], most_chars: int = 1 << 19):
         """Like a call, for groups of texts of bounded size (a longer text is a
         group alone): the place of the first text, its group's ids and bounds."""
         at, fill = 0, 0
