@@ -164,17 +164,22 @@ def fit(docs: DataFrame, per_language: int = 1500, id_col: str = "doc_id", text_
         lang_col: str = "lang") -> LanguageModel:
     """Learn from the rows of ``docs`` with a language.  The network needs few
     examples: at most ``per_language`` rows of each language are used, picked
-    by a hash of their id; ``steps`` of training do not grow with the corpus."""
+    by a hash of their id; ``steps`` of training do not grow with the corpus.
+    Rows that repeat an id count once."""
     spark = session(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where("id is not null and lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id", F.lit("language")), "id")
-    ids = rows.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    ids = ids.select("id", "lang").distinct().collect()  # at most per_language of each language
+    draw = F.xxhash64("id", F.lit("language"))
+    # Only the lowest hashes are ranked, about twice as many as are used, so a language of any size is a small group.
+    sizes = stored(rows.groupBy("lang").agg(F.approx_count_distinct("id").alias("size")), "language-sizes")
+    low = rows.select("id", "lang").join(sizes, "lang").where((draw / F.lit(2.0 ** 64) + 0.5) * F.col("size") <= 2 * per_language)
+    order = Window.partitionBy("lang").orderBy(draw, "id")
+    ids = low.select("id", "lang").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    ids = ids.select("id", "lang").collect()  # at most per_language of each language
     if not ids:
         return LanguageModel((), {}, np.zeros(0), np.zeros((0, 0)), np.zeros(0))
     chosen = spark.createDataFrame([tuple(r) for r in ids], ids_schema(docs, id_col))
-    sample = stored(rows.join(F.broadcast(chosen), ["id", "lang"]), "language-sample")
+    sample = stored(rows.join(F.broadcast(chosen), ["id", "lang"]).groupBy("id", "lang").agg(F.min("text").alias("text")), "language-sample")
     found = sorted((r.lang, bytes(r.bytes)) for r in sample.mapInArrow(_training_windows, "lang string, bytes binary").collect())
     if not found:
         return LanguageModel((), {}, np.zeros(0), np.zeros((0, 0)), np.zeros(0))

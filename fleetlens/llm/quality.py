@@ -80,7 +80,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, id_col: str =
 
     The model needs few examples: it is fitted on at most ``per_class`` labelled
     rows of each class, picked by a hash of their id.  Half of them build the
-    dictionaries, the others calibrate the score.
+    dictionaries, the others calibrate the score.  Rows that repeat an id count once.
     """
     spark = session(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -94,7 +94,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, id_col: str =
     # At most 2 * per_class ids, so this side is small whatever the size of the corpus.
     chosen = spark.createDataFrame([tuple(r) for rows in picked for r in rows], known.schema).distinct()
     rows = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-                  .join(F.broadcast(chosen), "id").select("text", "label", (order % 2 == 0).alias("build")), "quality-sample")
+                  .join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+                  .select("text", "label", (order % 2 == 0).alias("build")), "quality-sample")
     blocks = {k: [] for k in (0, 1)}
     cut = rows.where("build").mapInArrow(_cut, "label int, block binary")
     for r in cut.collect():
