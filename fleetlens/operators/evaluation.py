@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import stripped
 from fleetlens.operators import rules as R
+from fleetlens.operators.temporal import count_between
 
-INFRA_SOURCES = ("GCP", "PROM")
+# Default findings of the feeds that carry no ATM: container restarts and malformed metrics.
+INFRA_KINDS = (("A4", "GCP"), ("A7", "PROM"))
 
 
 def _found_types(typed: DataFrame, source: str, types, t: R.Thresholds):
@@ -59,25 +61,18 @@ def label_evaluation(typed_by_source: dict[str, DataFrame], types=R.DEFAULT_TYPE
                        ratio("tp", "fn").cast("double").alias("recall"))
 
 
-def infra_evidence(found: DataFrame) -> DataFrame:
-    """Cloud and service-metric findings summarised per (type, source) with
-    their first and last time.  These feeds carry no ATM, so there is at
-    most one row per rule of those feeds: a size fixed by the catalogue."""
-    return found.filter(F.col("source").isin(list(INFRA_SOURCES))).groupBy("anomaly_type", "source").agg(
-        F.max("severity").alias("severity"), F.min("timestamp").alias("first_ts"),
-        F.max("timestamp").alias("last_ts"), F.count(F.lit(1)).cast("bigint").alias("findings"))
+def attach_infrastructure(incidents: DataFrame, found: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """ATM incidents with the cloud and service-metric findings timed within
+    their [earliest_ts, latest_ts], counted per anomaly type and source.
 
-
-def attach_infrastructure(incidents: DataFrame, evidence: DataFrame) -> DataFrame:
-    """ATM incidents with each infrastructure evidence row whose time span
-    overlaps the incident's [earliest_ts, latest_ts].
-
-    The evidence side is bounded by the rule catalogue, so it is broadcast
-    and every incident is checked against it without a shuffle.
+    These feeds name no ATM, so time is all that links them; an incident
+    without a concurrent finding of a type has no row for it.  Findings are
+    counted in short time buckets, and never paired with incidents.
     """
-    atm_incidents = incidents.filter(F.exists("atm_ids", lambda a: a != "N/A"))
-    ev = F.broadcast(evidence.withColumnRenamed("severity", "evidence_severity"))
-    overlap = (F.col("first_ts") <= F.col("latest_ts")) & (F.col("last_ts") >= F.col("earliest_ts"))
-    joined = atm_incidents.join(ev, overlap, "inner")
-    return joined.select("incident_id", "atm_ids", "earliest_ts", "latest_ts", "anomaly_type", "source",
-                         "evidence_severity", "first_ts", "last_ts", "findings")
+    kinds = [F.struct(F.lit(a).alias("anomaly_type"), F.lit(s).alias("source"), F.lit(R.SEVERITIES[a]).alias("evidence_severity"))
+             for a, s in INFRA_KINDS]
+    asked = incidents.filter(F.exists("atm_ids", lambda a: a != "N/A")).select(
+        "incident_id", "atm_ids", "earliest_ts", "latest_ts", F.explode(F.array(*kinds)).alias("k")).select("*", "k.*").drop("k")
+    events = found.select("anomaly_type", "source", F.col("timestamp").alias("found_ts"))
+    return count_between(asked, events, ["anomaly_type", "source"], "earliest_ts", "latest_ts", "found_ts", "findings",
+                         bucket_seconds=bucket_seconds).filter(F.col("findings") > 0)

@@ -88,21 +88,26 @@ def contract_violations(typed: DataFrame, feed: FeedContract) -> DataFrame:
         F.lit(feed.code).alias("source"), "rule", "field", "failures")
 
 
-def key_sets(records: DataFrame, keys_col: str = "keys") -> DataFrame:
-    """Sorted distinct key list of each record."""
-    return records.withColumn(keys_col, F.array_sort(F.array_distinct(F.col(keys_col))))
+def row_keys(rows: DataFrame) -> DataFrame:
+    """The keys of each record stored as a row.  A column store holds NULL for
+    a key that the record lacks, so only columns with a value count."""
+    return rows.select(F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull(), F.lit(c)) for c in rows.columns])).alias("keys"))
+
+
+def json_keys(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """The keys of each record of JSON lines; a line that is no object has none."""
+    return lines.select(F.coalesce(F.json_object_keys(text_col), F.array().cast("array<string>")).alias("keys"))
 
 
 def schema_drift(shapes: DataFrame, feed: FeedContract) -> DataFrame:
     """Missing and surplus keys of records against a feed's field list,
     counted by record shape.  ``shapes`` has a ``keys`` ARRAY<STRING> column
-    (one row per record) and optionally ``records`` (a pre-counted weight)."""
+    and one row per record, see :func:`row_keys` and :func:`json_keys`."""
     expected = F.array(*[F.lit(c) for c in feed.columns])
-    weight = F.col("records") if "records" in shapes.columns else F.lit(1)
     drift = shapes.select(
         F.array_sort(F.array_except(expected, F.col("keys"))).alias("missing_keys"),
-        F.array_sort(F.array_except(F.col("keys"), expected)).alias("surplus_keys"),
-        weight.alias("w"))
-    return drift.groupBy("missing_keys", "surplus_keys").agg(F.sum("w").cast("bigint").alias("records")).select(
+        F.array_sort(F.array_except(F.col("keys"), expected)).alias("surplus_keys"))
+    return drift.groupBy("missing_keys", "surplus_keys").agg(F.count(F.lit(1)).alias("records")).select(
         F.lit(feed.code).alias("source"), "missing_keys", "surplus_keys", "records",
         ((F.size("missing_keys") == 0) & (F.size("surplus_keys") == 0)).alias("matches"))

@@ -11,6 +11,8 @@ anomaly catalogue).
 from __future__ import annotations
 
 import datetime as dt
+import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,10 +40,19 @@ def newest_first(ts: Column | str) -> Column:
     return F.coalesce(-F.unix_micros(ts), F.lit(_MAX_LONG))
 
 
+def one_day(day: str | dt.date | None) -> dt.date | None:
+    """The date that a report is limited to; None or empty text means all days.
+    Any other text that is no real yyyy-MM-dd date raises an error."""
+    text = "" if day is None else str(day).strip()
+    if text and not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        raise ValueError(f"not a date of the form yyyy-MM-dd: {text!r}")
+    return dt.date.fromisoformat(text) if text else None
+
+
 def on_day(df: DataFrame, day: str | dt.date | None, ts: str = "timestamp") -> DataFrame:
-    if day is None:
+    if one_day(day) is None:
         return df
-    d = F.lit(str(day)).cast("date")
+    d = F.lit(one_day(day))
     if ts == "timestamp" and "event_date" in df.columns:
         return df.filter(F.col("event_date") == d)
     return df.filter(F.to_date(ts) == d)
@@ -117,7 +128,8 @@ def status_of(top_severity: Column) -> Column:
             .when(top_severity.isNotNull(), F.lit("warning")).otherwise(F.lit("ok")))
 
 
-def fleet_status(app: DataFrame, dets: DataFrame) -> DataFrame:
+def fleet_status(app: DataFrame, dets: DataFrame, day: str | None = None) -> DataFrame:
+    app, dets = on_day(app, day), on_day(dets, day, "detection_timestamp")
     sites = app.filter(F.col("atm_id").isNotNull() & F.col("location_code").isNotNull()) \
         .groupBy("atm_id", "location_code").agg(F.max("timestamp").alias("last_seen"))
     joined = sites.join(top_detection(dets), ["atm_id"], "left")
@@ -206,6 +218,35 @@ def incident_list(inc: DataFrame) -> DataFrame:
                                           "latest_ts", "event_count", "total")
 
 
+def day_scope(typed: dict[str, DataFrame], exists: dict[str, bool], dets: DataFrame, day: str | None) -> DataFrame:
+    """Six fleet reports of one day in one long table: (report, item, detail,
+    state, value)."""
+    def part(report: str, rows: DataFrame, item: Column, value: Column, detail: Column = F.lit(""),
+             state: Column = F.lit("")) -> DataFrame:
+        return rows.select(F.lit(report).alias("report"), item.alias("item"), detail.alias("detail"),
+                           state.alias("state"), value.cast("double").alias("value"))
+
+    def figures(report: str, row: DataFrame, names: list[str]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(n).alias("n"), F.col(n).cast("double").alias("v")) for n in names])
+        return part(report, row.select(F.explode(pairs).alias("p")), F.col("p.n"), F.col("p.v"))
+
+    hours = hourly_errors(typed["ATMA"], day).select("hour", "is_peak", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("n"), F.col(n).alias("v")) for n in ("events", "errors")])).alias("p"))
+    parts = [
+        figures("fleet_summary", fleet_summary(typed["ATMA"], typed["ATMH"], typed["KAFK"], dets, day),
+                ["atm_count", "app_errors", "hardware_alerts", "mean_tps", "failure_windows"]),
+        figures("fleet_scale", fleet_scale(typed, day), ["sources_present", "atm_count", "mean_tps"]),
+        part("source_snapshot", source_snapshot(typed, exists, day), F.col("source"), F.col("row_count"), state=F.col("state")),
+        part("hourly_errors", hours, F.col("hour"), F.col("p.v"), F.col("p.n"),
+             F.when(F.col("is_peak"), F.lit("peak")).otherwise(F.lit(""))),
+        part("alerts", alerts(dets, day), F.col("atm_id"), F.col("rank"),
+             F.concat_ws("|", "anomaly_type", "source"), F.col("tier")),
+        part("fleet_status", fleet_status(typed["ATMA"], dets, day), F.col("atm_id"), F.col("rank"),
+             F.col("location_code"), F.col("status")),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------------------
 # per-ATM detail
 # ---------------------------------------------------------------------------

@@ -21,8 +21,9 @@ def today_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
 
 
-def source_features(fleet: Fleet, source: str) -> DataFrame:
-    return feat.metric_features(fleet.typed(source), source)
+def source_features(fleet: Fleet, source: str, since: dt.date | None = None) -> DataFrame:
+    rows = fleet.typed(source)
+    return feat.metric_features(rows if since is None else rows.filter(F.col("event_date") >= F.lit(since)), source)
 
 
 def metric_features(spark: SparkSession, data_dir: str, source: str = "KAFK") -> DataFrame:
@@ -41,25 +42,25 @@ def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_null_profile(fleet.typed_map(("KAFK", "WINOS", "GCP")))
 
 
-def _score_source(fleet: Fleet, source: str, version: str, **fit_args) -> DataFrame | None:
-    rows = source_features(fleet, source)
+def _score_source(fleet: Fleet, source: str, version: str, since: dt.date | None = None) -> DataFrame | None:
+    rows = source_features(fleet, source, since)
     if not rows.limit(1).collect():
         return None
-    model, scored = forest.fit(rows, **fit_args)
+    model, scored = forest.fit(rows)
     decision = F.col("raw_score") - F.lit(model.offset)
     return scored.select("source", "timestamp", "atm_id", decision.alias("anomaly_score"),
                          F.when(decision < 0, 1).otherwise(0).cast("int").alias("is_anomaly"),
                          F.lit(version).alias("model_version"))
 
 
-def score_all(fleet: Fleet, version: str, sources=feat.SCORED_SOURCES) -> DataFrame | None:
-    """Fit and score every source; the per-source fits are independent, so
+def score_all(fleet: Fleet, version: str, sources=feat.SCORED_SOURCES, since: dt.date | None = None) -> DataFrame | None:
+    """Fit and score every source, on the rows from day ``since`` on if given; the per-source fits are independent, so
     their jobs run concurrently."""
     sources = list(sources)
     parts: dict[str, DataFrame | None] = {}
 
     def fit_one(source: str) -> None:
-        parts[source] = _score_source(fleet, source, version)
+        parts[source] = _score_source(fleet, source, version, since)
 
     run_concurrently([(lambda s=source: fit_one(s)) for source in sources])
     out = None
@@ -141,20 +142,19 @@ def outlier_summary(spark: SparkSession, data_dir: str, model_version: str | Non
         F.col("v").alias("model_version"))
 
 
-def forest_refit(spark: SparkSession, data_dir: str, source: str = "KAFK",
-                 since: str | None = None) -> DataFrame:
-    """Refit one source's model on newly arrived rows alone and score them.
+def forest_refit(spark: SparkSession, data_dir: str, since: str | None = None, new_days: int = 7) -> DataFrame:
+    """Refit each source's model on newly arrived rows alone and score them.
 
-    ``since`` (a date) selects the new rows; by default the whole table is
-    the new data."""
+    New are the rows from the date ``since`` on; by default those of the last
+    ``new_days`` days of the transaction stream."""
     fleet = Fleet(spark, data_dir)
-    rows = source_features(fleet, source) if since is None else feat.metric_features(
-        fleet.typed(source).filter(F.col("event_date") >= F.lit(since).cast("date")), source)
-    model, scored = forest.fit(rows)
-    decision = F.col("raw_score") - F.lit(model.offset)
-    return scored.select("source", "timestamp", "atm_id", decision.alias("anomaly_score"),
-                         F.when(decision < 0, 1).otherwise(0).cast("int").alias("is_anomaly"),
-                         F.lit("refit").alias("model_version"))
+    if since is None:
+        newest = fleet.typed("KAFK").agg(F.max("event_date")).first()[0]
+        start = newest and newest - dt.timedelta(days=new_days - 1)
+    else:
+        start = dt.date.fromisoformat(since)
+    scores = score_all(fleet, "refit", since=start)
+    return _empty_scores(spark) if scores is None else scores
 
 
 def forest_reload(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ documented value rules."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import quality as Q
 from fleetlens.plans.context import Fleet
@@ -32,17 +31,10 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and surplus keys of each feed's stored records, counted by shape.
+    """Missing and surplus keys of each feed's records, counted by shape.
 
-    Parquet records all carry the file's columns, so a file is one shape
-    weighted by its row count; the counts come from file metadata."""
+    The part files of a feed may have different columns; all are read."""
     f = Fleet(spark, data_dir)
-    parts = []
-    for feed in FEEDS:
-        if not f.exists(feed.code):
-            continue
-        stored = spark.read.parquet(table_path(data_dir, feed.table))
-        keys = F.array(*[F.lit(c) for c in stored.columns])
-        shape = stored.agg(F.count(F.lit(1)).alias("records")).select(keys.alias("keys"), "records")
-        parts.append(Q.schema_drift(shape, feed))
-    return _union(parts)
+    return _union([Q.schema_drift(Q.row_keys(
+        spark.read.option("mergeSchema", True).parquet(table_path(data_dir, feed.table)) if f.exists(feed.code)
+        else f.raw(feed.code)), feed) for feed in FEEDS])

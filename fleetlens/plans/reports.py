@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import reports as R
+from fleetlens.operators import daily, reports as R
 from fleetlens.plans.advice import fleet_recommendations
 from fleetlens.plans.context import Fleet
+from fleetlens.sources import store
 from fleetlens.sources.contracts import CODES
 
 
@@ -33,10 +34,27 @@ def source_snapshot(spark: SparkSession, data_dir: str, day: str | None = None)
     return R.source_snapshot(f.typed_map(CODES), {c: f.exists(c) for c in CODES}, day)
 
 
-def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_status(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Every ATM site of the app log with last activity and top detection."""
     f = Fleet(spark, data_dir)
-    return R.fleet_status(f.typed("ATMA"), f.detections())
+    return R.fleet_status(f.typed("ATMA"), f.detections(), day)
+
+
+def day_scope(spark: SparkSession, data_dir: str, day: str | None = "2026-03-05") -> DataFrame:
+    """Summary, scale, sources, hourly errors, alerts and ATM status of one day."""
+    R.one_day(day)  # a bad date ends the job before it reads anything
+    f = Fleet(spark, data_dir)
+    return R.day_scope(f.typed_map(CODES), {c: f.exists(c) for c in CODES}, f.detections(), day)
+
+
+def atm_daily(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """The daily fact table per ATM, stored by day.  With ``day`` only that day
+    is computed and replaced."""
+    f, only = Fleet(spark, data_dir), R.one_day(day)
+    facts = daily.atm_daily(*[R.on_day(f.typed(c), only) for c in ("ATMA", "ATMH", "KAFK", "WINOS")])
+    if only is None:
+        return store.replace(facts, "atm_daily", ["day"])
+    return store.replace_slice(facts, "atm_daily", ["day"]).filter(F.col("day") == F.lit(only))
 
 
 def fleet_by_status(spark: SparkSession, data_dir: str, status: str = "critical") -> DataFrame:

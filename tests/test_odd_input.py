@@ -3,11 +3,12 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import round_half_up, round_whole
 from fleetlens.operators import quality, rules
-from fleetlens.plans import advice, ingest, outliers
+from fleetlens.plans import advice, ingest, outliers, reports
 from fleetlens.sources.contracts import FEEDS, contract
 from fleetlens.sources.feeds import read_json_feed
 from fleetlens.streaming import pipeline
@@ -89,3 +90,26 @@ def test_predictions_follow_the_decision_value(spark, small_dir):
     rows = outliers.forest_predict(spark, small_dir).toPandas()
     assert ((rows.anomaly_score < 0) == (rows.prediction == -1)).all()
     assert all(0.02 <= s <= 0.1 for s in (rows.prediction == -1).groupby(rows.source).mean())
+
+
+def test_record_shapes_are_counted_per_record(spark):
+    feed = contract("ATMA")
+    whole = {c: "x" for c in feed.columns}
+    short = {c: "x" for c in feed.columns if c != "message"}
+    lines = [json.dumps(r) for r in (whole, whole, short, whole | {"extra": 1})] + ["not json"]
+    shapes = quality.json_keys(spark.createDataFrame([(x,) for x in lines], "value string"))
+    got = {(tuple(r.missing_keys), tuple(r.surplus_keys)): r.records for r in quality.schema_drift(shapes, feed).collect()}
+    assert got == {((), ()): 2, (("message",), ()): 1, ((), ("extra",)): 1, (tuple(sorted(feed.columns)), ()): 1}
+    rows = spark.createDataFrame([("x", None), ("x", "y"), ("x", "y")], "timestamp string, atm_id string")
+    assert sorted(len(r["keys"]) for r in quality.row_keys(rows).collect()) == [1, 2, 2]
+
+
+def test_a_report_day_must_be_a_real_date(spark, small_dir):
+    for bad in ("2026-02-30", "05/03/2026", "20260305", "today"):
+        with pytest.raises(ValueError):
+            reports.day_scope(spark, small_dir, bad)
+    day = reports.day_scope(spark, small_dir, " 2026-03-05 ").toPandas().set_index(["report", "item", "detail"])
+    assert day.index.is_unique
+    raw = spark.read.parquet(os.path.join(small_dir, "app_log.parquet"))
+    errors = raw.where("timestamp like '2026-03-05T%' and trim(event_type) in ('ERROR', 'TIMEOUT', 'NETWORK_DISCONNECT')").count()
+    assert day.value["fleet_summary", "app_errors", ""] == errors == day.xs("errors", level="detail").value.sum()
