@@ -16,12 +16,14 @@ text around an anchor that all strings with this anchor span.
 3. There the suffixes are sorted, and so are the reversed texts before the
    anchors.  The lengths that neighbours have in common tell which strings are
    equal, to the byte.
+4. A passage that very many documents surround differently gives a large group of
+   equal leading bytes.  Its strings are counted by 128-bit digests instead, so
+   that no task holds the group.
 
 A null text is empty.  Texts shorter than ``length`` keep all bytes.  Of
 repeated rows nothing is left if they are long enough: each repeats the other.
 An empty table gives an empty result.  Columns other than the id and the text
-are ignored.  What surrounds one passage differently in very many documents is
-compared in one task.
+are ignored.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ from .shingles import _mix
 LENGTH = 200
 #: Leading bytes by which anchors are compared first.
 LEAD = 64
+#: Segments with equal leading bytes that one task compares at most; it takes about 5 KB for each.
+GROUP = 1024
 PLACE = (1 << 28) - 1
 
 
@@ -192,9 +196,34 @@ def equal_strings(parts: list[bytes], at: list[int], length: int) -> np.ndarray:
     return out
 
 
+def counted(parts: DataFrame, length: int) -> DataFrame:
+    """(row, span) as from ``compared``, for groups of any size: every string is
+    a row of its own, and those that occur once go."""
+    start = F.explode(F.sequence(F.lit(0), F.length("segment") - length)).alias("start")
+    text = F.substring(F.col("segment"), F.col("start") + 1, F.lit(length))
+    strings = (parts.select("row", "first", "asked", "segment", start)
+               .select("row", "asked", (F.col("first") + F.col("start")).alias("start"), F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")))
+    # Equal strings lie alike around their anchor, so a segment has each of its strings once.
+    repeated = strings.groupBy("digest").count().where("count > 1").select("digest")
+    return (strings.where("asked").join(repeated.hint("merge"), "digest", "left_semi")
+            .select("row", (F.shiftleft("start", 16) + length).alias("span")))
+
+
 def compared(parts: DataFrame, length: int) -> DataFrame:
     """(row, span) for the strings of single segments that occur elsewhere.
     ``span`` packs where the bytes to remove begin and how many they are."""
+    lead = F.xxhash64("lead").alias("group")
+    large = stored(parts.groupBy(lead).count().where(F.col("count") > GROUP).select("group"), "large-groups")
+    if not large.isEmpty():
+        # At most one in GROUP segments has a row in ``large``.
+        own, large = parts.withColumn("group", lead), F.broadcast(large)
+        rest = own.join(large, "group", "left_anti").select(parts.columns)
+        return counted(own.join(large, "group", "left_semi"), length).unionByName(in_groups(rest, length))
+    return in_groups(parts, length)
+
+
+def in_groups(parts: DataFrame, length: int) -> DataFrame:
+    """(row, span) as from ``compared``, each group of equal leading bytes at once."""
     def resolve(group):
         if len(group) < 2:
             return

@@ -92,7 +92,7 @@ def test_a_chain_of_links_has_one_root(spark):
     assert {(r.node, r.root) for r in components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 90), (90, 90)}
 
 
-def test_repeated_passages_equal_all_strings(docs, rows):
+def without_repeats(rows):
     texts = [(r[1] or "").encode() for r in rows]
     seen = {}
     for t in texts:
@@ -105,10 +105,31 @@ def test_repeated_passages_equal_all_strings(docs, rows):
             if seen[t[i:i + 200]] > 1:
                 gone.update(range(i, i + 200))
         want.append((r[0], len(t), bytes(c for i, c in enumerate(t) if i not in gone)))
+    return want
+
+
+def test_repeated_passages_equal_all_strings(docs, rows):
+    want = without_repeats(rows)
     found = [(r.id, r.n_bytes, bytes(r.kept)) for r in suffix_dedup.remove_repeats(docs).collect()]
     assert sorted(found, key=str) == sorted(want, key=str)
 
 
+def test_a_passage_with_very_many_surroundings_is_not_one_group(spark, monkeypatch):
+    rnd = random.Random(8)
+    footer, compare, most = sentence(rnd, n=70), suffix_dedup.equal_strings, suffix_dedup.GROUP
+
+    def bounded(parts, at, length):
+        assert len(parts) <= most
+        return compare(parts, at, length)
+
+    monkeypatch.setattr(suffix_dedup, "equal_strings", bounded)
+    # Some surroundings are partly alike: they share the last words before the footer.
+    ends = [sentence(rnd, n=8) for _ in range(300)]
+    rows = [(i, f"{sentence(rnd, n=40)} {rnd.choice(ends)} {footer} {sentence(rnd, n=40)}") for i in range(most + 300)]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.id, r.n_bytes, bytes(r.kept)) for r in found.collect()) == without_repeats(rows)
+
+
 def test_token_ids_equal_the_public_library(docs, rows):
     known = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=bpe.parse_ranks(bpe.read_ranks()), special_tokens={})
     encoded = bpe.encode(docs)
