@@ -15,8 +15,12 @@ from fleetlens.llm.common import stored, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the network knows; it learns from their own labels."""
-    found = language_id.predict(docs, language_id.fit(docs), keep=True)
+    """Documents in a language that the network knows; it learns from their own
+    labels.  Without any usable label, all documents that have a letter."""
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(docs.text.rlike(r"\p{L}"))
+    found = language_id.predict(docs, model, keep=True)
     return found.where(found.lang_pred != language_id.UNKNOWN).select("row.*")
 
 

@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlens.llm import (bpe, exact_dedup, language_id, mixing, near_duplicates, quality, suffix_dedup, token_codes,
                            topk, warc)
 from fleetlens.llm.components import components
@@ -202,6 +203,12 @@ def test_models_tell_held_out_rows(spark, docs):
     assert odd[4] == odd[5] == odd[9] == (language_id.UNKNOWN, 0.0)
 
 
+def test_documents_without_language_labels_stay(spark, docs, rows):
+    found = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    want = [r[0] for r in rows if any(c.isalpha() for c in r[1] or "")]
+    assert found.columns == docs.columns and sorted((r.doc_id for r in found.collect()), key=str) == sorted(want, key=str)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     results = [exact_dedup.new_index(none).add(none), mixing.mix(none), near_duplicates.near_duplicates(none), suffix_dedup.remove_repeats(none),
