@@ -229,8 +229,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS, id_c
 
 def keep_one(docs: DataFrame, percent: int = 80, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest
-    id, with all its columns.  Rows without an id stay."""
-    found = near_duplicates(docs, percent, words, id_col, text_col)
-    dropped = found.where("id != component_id").select("id").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    return rows.join(dropped, "id", "left_anti").select("row.*")
+    id, with all its columns.  Rows without an id come last.  Where an id
+    repeats, each row is judged by its own text; of rows that repeat id and text
+    any one stays.  Rows with an empty set all stay."""
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("key")
+    found = near_duplicates(docs.select(key, F.col(text_col).alias("text")), percent, words, "key", "text")
+    first = (F.col("id") == F.col("component_id")).alias("first")
+    marked = stored(found.where("n_shingles > 0").groupBy(F.col("id").alias("key"), first).count()
+                    .where("not first or count > 1").select("key", "first"), "marked-documents")
+    rows = docs.select(F.struct("*").alias("row"), key)
+    kept = rows.join(marked, "key", "left_anti").select("row.*")
+    repeated = marked.where("first")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))

@@ -88,6 +88,15 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert sorted(found, key=str) == sorted(want, key=str)
 
 
+def test_one_near_duplicate_stays_where_ids_repeat(spark):
+    rnd = random.Random(4)
+    a, b, c, d = (sentence(rnd, n=90) for _ in range(4))
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " end"), (4, d), (4, d), (None, d + " end"), (5, ""), (5, ""), (6, None)]
+    found = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "")[:50]) for r in found) == sorted(
+        [(1, a[:50]), (2, b[:50]), (3, c[:50]), (4, d[:50]), (5, ""), (5, ""), (6, "")])
+
+
 def test_a_chain_of_links_has_one_root(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 90)], "a bigint, b bigint")
     assert {(r.node, r.root) for r in components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 90), (90, 90)}
