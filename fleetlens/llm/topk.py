@@ -8,8 +8,8 @@ Nothing is approximated.
 
 Candidates are cut into blocks of bounded size, and so are the queries; each
 pair of blocks is one task's work, and the best of a query over all blocks are
-its result.  Vectors that are null, or hold null or non-finite components, take
-no part, nor do vectors whose length differs from the most common one.  Ties go
+its result.  A query is searched among the vectors of its own length.  Vectors
+that are null or empty, or hold null or non-finite components, take no part.  Ties go
 to the smaller id; a row never answers for its own id.  An empty table gives an
 empty result.  Rows that repeat an id count as separate candidates.
 """
@@ -73,18 +73,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int =
         return rows.where("id is not null and vector is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
 
     items, asked = stored(clean(vectors), "vectors"), stored(clean(queries), "queries")
-    length = items.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
-    items, asked = (x.where(F.size("vector") == length.n) for x in (items, asked))
-    blocks = -(-length["count"] // block_rows)
-    groups = max(1, -(-asked.count() // query_rows))
-    parts = lambda rows, n, salt: (F.pmod(F.xxhash64("id", "vector", F.lit(salt)), F.lit(n)) if n > 1 else F.lit(0)).cast("int")
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    items, asked = (x.withColumn("length", F.size("vector")) for x in (items, asked))
+    cuts = lambda rows, most, name: rows.groupBy("length").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+    # One row for each length that both tables have.
+    sizes = F.broadcast(stored(cuts(items, block_rows, "blocks").join(cuts(asked, query_rows, "groups"), "length"), "lengths"))
+    spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     # Dealt by their place in the stored table, so that rows which repeat an id spread as well.
-    left = (items.withColumn("block", F.pmod(F.monotonically_increasing_id(), F.lit(blocks)).cast("int"))
-            .withColumn("group", spread(groups)))
-    right = asked.withColumn("group", parts(asked, groups, "query")).withColumn("block", spread(blocks))
+    left = (items.withColumn("place", F.monotonically_increasing_id()).join(sizes, "length")
+            .withColumn("block", F.pmod(F.xxhash64("place"), "blocks").cast("int")).withColumn("group", spread("groups"))
+            .select("id", "vector", "length", "block", "group"))
+    right = (asked.join(sizes, "length").withColumn("group", F.pmod(F.xxhash64("id", "vector", F.lit("query")), "groups").cast("int"))
+             .withColumn("block", spread("blocks")).select("id", "vector", "length", "block", "group"))
 
     def search(candidates: pa.Table, own: pa.Table) -> pa.Table:
         out = []
@@ -96,7 +95,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int =
                 out += [(query_id, i, s) for i, s in zip(ids.tolist(), scores.tolist(), strict=True)]
         return pa.table([pa.array([x[c] for x in out], pa.int64()) for c in range(3)], ["query_id", "id", "score"])
 
-    found = (left.groupBy("block", "group").cogroup(right.groupBy("block", "group"))
+    found = (left.groupBy("length", "block", "group").cogroup(right.groupBy("length", "block", "group"))
              .applyInArrow(search, "query_id long, id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -186,6 +186,18 @@ def test_top_k_equals_all_products(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_top_k_searches_each_length_of_vectors(spark):
+    rng = np.random.default_rng(6)
+    vectors = {i: rng.integers(-5, 6, 4 if i % 3 else 7) for i in range(90)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id bigint, vector array<bigint>")
+    found = topk.top_k(table, table.where("vec_id < 6"), k=5, block_rows=16, query_rows=2)
+    want = []
+    for q in range(6):
+        best = sorted((-int(v @ vectors[q]), i) for i, v in vectors.items() if i != q and len(v) == len(vectors[q]))[:5]
+        want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_archives_read_back(spark):
     page = "<html>" + "x" * 1200
     rows = [(1, "http://a/1", page), (2, "http://a/\n2", page), (3, None, None), (4, "u", "short"), (5, "u", "short"), (None, "u", page)]
