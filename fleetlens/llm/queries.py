@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, language_id, mixing, near_duplicates, quality, suffix_dedup, token_codes, topk, warc
+from . import (bpe, exact_dedup, importance, language_id, lexical, line_dedup, mixing, near_duplicates, quality, suffix_dedup,
+               token_codes, topk, warc)
 from .common import table
 
 
@@ -85,3 +86,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drawn_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that is drawn for its likeness to the benchmark texts."""
+    found = importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def shared_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the lines that ten or more documents have."""
+    found = line_dedup.drop_shared_lines(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    found = lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
