@@ -40,15 +40,15 @@ def shared_lines(docs: DataFrame, documents: int = 10, least_chars: int = 1, tex
             .agg(F.count("*").alias("n")).where(F.col("n") >= documents))
 
 
-def without_lines(text: Column, dropped: Column) -> Column:
-    """The text without the lines at the sorted positions ``dropped``.  The lines
-    between two of them are taken as one slice, so the work grows with
-    the lines and not with lines times drops."""
-    lines = F.split(text, "\n", -1)
-    edges = F.concat(F.array(F.lit(-1)), dropped, F.array(F.size(lines)))
-    between = F.transform(F.sequence(F.lit(0), F.size(dropped)),
-                          lambda i: F.slice(lines, edges[i] + 2, edges[i + 1] - edges[i] - 1))
-    return F.array_join(F.flatten(between), "\n")
+def without_positions(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``kept``: their ``lines`` without those at the sorted positions
+    ``dropped``.  The lines between two of them are taken as one slice, so the
+    work grows with the lines and not with lines times drops.  Both arrays are
+    columns of their own, as Spark would compute an expression again for each slice."""
+    edges = F.concat(F.array(F.lit(-1)), "dropped", F.array(F.size("lines")))
+    between = F.transform(F.sequence(F.lit(0), F.size("dropped")),
+                          lambda i: F.slice("lines", F.col("edges")[i] + 2, F.col("edges")[i + 1] - F.col("edges")[i] - 1))
+    return rows.withColumn("edges", edges).withColumn("kept", F.array_join(F.flatten(between), "\n"))
 
 
 def drop_shared_lines(docs: DataFrame, documents: int = 10, least_chars: int = 1, id_col: str = "doc_id",
@@ -64,6 +64,5 @@ def drop_shared_lines(docs: DataFrame, documents: int = 10, least_chars: int = 1
     dropped = (lines.select("row", "position", digest("line").alias("digest")).join(shared, "digest", "left_semi")
                .groupBy("row").agg(F.sort_array(F.collect_set("position")).alias("dropped")))
     none = F.array().cast("array<int>")
-    found = rows.join(dropped, "row", "left").withColumn("dropped", F.coalesce("dropped", none))
-    return found.select("row.id", F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"), F.size("dropped").cast("long").alias("n_dropped"),
-                        without_lines(F.col("text"), F.col("dropped")).alias("kept"))
+    found = rows.join(dropped, "row", "left").select("row", F.split("text", "\n", -1).alias("lines"), F.coalesce("dropped", none).alias("dropped"))
+    return without_positions(found).select("row.id", F.size("lines").cast("long").alias("n_lines"), F.size("dropped").cast("long").alias("n_dropped"), "kept")
