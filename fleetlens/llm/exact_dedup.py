@@ -1,14 +1,14 @@
 """Exact deduplication against a persistent digest index.
 
 The index is a table bucketed and sorted by digest.  New documents are reduced
-to one row per digest, anti-joined with the index bucket by bucket (the index
+to one row per digest, merged with the index bucket by bucket (the index
 is neither shuffled nor sorted again) and the digests not seen before are
 appended.  Everything is DataFrame work; texts never leave the scan.
 
 Texts are equal when they are identical after lower-casing A-Z only; a null
 text counts as empty.  Of equal texts the row with the largest id stays, unless
 an earlier batch already put the text into the index: then that earlier row
-stays and all new ones are copies.  Rows with a null id rank lowest.  Rows that
+stays and all new ones are copies, also when the same batch is delivered again.  Rows with a null id rank lowest.  Rows that
 repeat id and text are indistinguishable: all of them carry ``kept``, and
 ``drop_copies`` returns one of them.  An empty table gives an empty result.
 Other columns of the input are ignored, whatever their names.
@@ -54,16 +54,17 @@ class DigestIndex:
         batch = stored(docs.select(F.col(id_col).alias("id"), digest(F.col(text_col)).alias("digest")), "digests")
         groups = stored(batch.groupBy("digest").agg(F.max("id").alias("last_id"), F.count("*").alias("group_size")),
                         "digest-groups")
-        fresh = groups.join(self.table().hint("merge"), "digest", "left_anti")
-        (fresh.select("digest", F.col("last_id").alias("keep_id"))
+        known = self.table().withColumn("known", F.lit(True))
+        owners = stored(groups.join(known.hint("merge"), "digest", "left")
+                        .select("digest", F.when(F.col("known"), F.col("keep_id")).otherwise(F.col("last_id")).alias("keep_id"),
+                                "group_size", F.col("known").isNull().alias("new")), "digest-owners")
+        (owners.where("new").select("digest", "keep_id")
          .repartition(self.buckets, "digest").sortWithinPartitions("digest")
          .write.insertInto(self.name))
         self.spark.catalog.refreshTable(self.name)
-        owners = stored(groups.join(self.table().hint("merge"), "digest")
-                        .select("digest", "keep_id", "group_size"), "digest-owners")
         # Both sides are plain scans here, so a digest that a large share of the rows has is split at run time.
         return (batch.join(owners, "digest")
-                .select("id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"))
+                .select("id", "keep_id", "group_size", (F.col("new") & F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"), "digest"))
 
 
 def new_index(docs: DataFrame, id_col: str = "doc_id") -> DigestIndex:

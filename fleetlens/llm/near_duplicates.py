@@ -18,7 +18,7 @@ the more.  The join uses this in rounds:
    task returns a few links that hold its documents together, not all pairs.
 
 All of this is exact: nothing is sampled or capped, and shingles are compared
-as 63-bit hashes.  Equal sets are one set from the start.  Comparing a group of
+as 63-bit hashes with a secret key.  Equal sets are one set from the start.  Comparing a group of
 near copies takes time with the square of its size, spread over its blocks.
 
 A text that is null or without words has an empty set and links with nothing.  A
@@ -29,6 +29,9 @@ empty result.  Columns other than the id and the text are ignored.
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -65,22 +68,24 @@ def prefix(shingles: np.ndarray, percent: int, share: int) -> np.ndarray:
     return (shingles[:n - least_overlap(n, percent) + max(1, -(-share * n // 100))] >> np.uint64(23)).astype(np.int64)
 
 
-def _shingler(words: int) -> Shingler:
-    return worker_cache(f"shingler-{words}", lambda: Shingler(words))
+def new_shingler(words: int) -> Callable[[], Shingler]:
+    """What the tasks of one run call for their shingler: all have the same new key."""
+    key = secrets.token_bytes(16)
+    return lambda: worker_cache(f"shingler-{words}-{key.hex()}", lambda: Shingler(words, key))
 
 
-def shingle_table(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+def shingle_table(docs: DataFrame, id_col: str, text_col: str, shingler: Callable[[], Shingler], percent: int) -> DataFrame:
     """(row, rep, id, n, prefix, text): a number for each row, and that of the
     first row of its batch with the same set, which alone has prefix and text."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches):
-        shingler, packer = _shingler(words), zstandard.ZstdCompressor(level=1)
+        shingles, packer = shingler(), zstandard.ZstdCompressor(level=1)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             first, out = {}, []
             texts = batch["text"].to_pylist()
-            for text, s in zip(texts, shingler(texts), strict=True):
+            for text, s in zip(texts, shingles(texts), strict=True):
                 rep = first.setdefault(s.tobytes(), row)
                 own = rep == row and len(s)
                 out.append((row, rep, len(s), prefix(s, percent, SHARES[0]) if own else None, packer.compress(text.encode()) if own else None))
@@ -174,7 +179,7 @@ def roots(links: np.ndarray) -> np.ndarray:
         label = lower
 
 
-def document_links(texts: DataFrame, shared: DataFrame, possible: DataFrame, words: int, percent: int) -> DataFrame:
+def document_links(texts: DataFrame, shared: DataFrame, possible: DataFrame, shingler: Callable[[], Shingler], percent: int) -> DataFrame:
     """(a, b): links that connect the same documents as all true links do."""
     member = (shared.join(possible, "row").where("all_groups or not common").select("row", "hub").distinct())
     member = stored(member.join(texts.select("row", "n"), "row"), "group-members")
@@ -189,7 +194,7 @@ def document_links(texts: DataFrame, shared: DataFrame, possible: DataFrame, wor
         unpack = zstandard.ZstdDecompressor()
         group = group.sort_by("row")
         rows = group["row"].to_numpy()
-        sets = list(_shingler(words)([unpack.decompress(t).decode() for t in group["text"].to_pylist()]))
+        sets = list(shingler()([unpack.decompress(t).decode() for t in group["text"].to_pylist()]))
         root = roots(linked(sets, percent))
         a, b = rows, rows[root]
         return pa.table([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
@@ -203,7 +208,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS, id_c
     """(id, n_shingles, component_id) of every row: the size of its set and the
     smallest id that it reaches over links of at least ``percent`` similarity."""
     session(docs.sparkSession)
-    table = shingle_table(docs, id_col, text_col, words, percent)
+    shingler = new_shingler(words)
+    table = shingle_table(docs, id_col, text_col, shingler, percent)
     texts = table.where("prefix is not null").select("row", "n", "text")
     shared = shared_shingles(table.where("prefix is not null"))
     possible = stored(still_possible(shared, table, percent, SHARES[0]), "possible")
@@ -214,12 +220,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS, id_c
         def longer(batches, share=share):
             unpack = zstandard.ZstdDecompressor()
             for batch in batches:
-                sets = _shingler(words)([unpack.decompress(t).decode() for t in batch["text"].to_pylist()])
+                sets = shingler()([unpack.decompress(t).decode() for t in batch["text"].to_pylist()])
                 yield pa.record_batch([batch["row"], pa.array([prefix(s, percent, share) for s in sets], pa.list_(pa.int64()))], ["row", "prefix"])
 
         shared = shared_shingles(texts.select("row", "text").mapInArrow(longer, "row long, prefix array<long>"))
         possible = stored(still_possible(shared, texts, percent, share), "possible")
-    label = stored(components(document_links(texts, shared, possible, words, percent)), "components")
+    label = stored(components(document_links(texts, shared, possible, shingler, percent)), "components")
     rows = table.select("rep", "id", F.col("n").alias("n_shingles")).join(label, F.col("rep") == F.col("node"), "left")
     # An empty set links with nothing: such a row has no component but its own.
     rows = stored(rows.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "rep")).alias("root")), "document-roots")

@@ -3,17 +3,24 @@
 Words are runs of bytes other than blank, tab, line feed, vertical tab, form
 feed and carriage return, with A-Z in lower case.  A text with fewer words than
 a shingle has its whole sequence as one; a text without words has none.
+
+The hashes depend on a secret key, drawn anew for each run, so nobody can write
+texts whose different shingles get the same hash.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 
-from .pieces import BASE, powers
+from .words import slices
 
 WORDS = 5
+BLANK = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -22,29 +29,41 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class WordHashes(dict):
+    """The 64-bit keyed hash of each word; known ones are remembered."""
+
+    def __init__(self, key: bytes, most: int = 1_000_000, longest: int = 64):
+        self.key, self.most, self.longest = key, most, longest
+
+    def __missing__(self, word: bytes) -> int:
+        value = int.from_bytes(blake2b(word, digest_size=8, key=self.key).digest(), "little")
+        if len(word) <= self.longest:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = value
+        return value
+
+
 class Shingler:
-    """Hashes all words of a batch at once with a rolling polynomial."""
+    """Hashes the words of many texts and combines neighbours for all at once."""
 
-    def __init__(self, words: int = WORDS, at_once: int = 1 << 21):
-        self.words, self.at_once = words, at_once
-        lower = np.arange(256)
-        lower[65:91] += 32
-        self.value = _mix(lower.astype(np.uint64) + np.uint64(0x51ED270B))
-        self.blank = np.isin(np.arange(256), [32, *range(9, 14)])
-        self.scale = self.unscale = powers(0, 1)
-        self.step = _mix(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
+    def __init__(self, words: int = WORDS, key: bytes = b"", at_once: int = 1 << 21):
+        self.words, self.at_once, self.hashes = words, at_once, WordHashes(key)
+        self.step = np.array([self.hashes[b" %d" % k] for k in range(words)], np.uint64) | np.uint64(1)
 
     def _hashes(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every word, and where the words of each text begin."""
-        data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
-        if len(data) >= len(self.scale):
-            self.scale, self.unscale = (powers(len(data) * 5 // 4, b) for b in (BASE, pow(BASE, -1, 1 << 64)))
-        inside = np.concatenate([[False], ~self.blank[data], [False]])
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        begin, end = edges[::2], edges[1::2]
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.value[data] * self.scale[:len(data)], dtype=np.uint64)])
-        bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-        return _mix((total[end] - total[begin]) * self.unscale[begin]), np.searchsorted(begin, bounds)
+        bounds = np.zeros(len(texts) + 1, np.int64)
+
+        def lists():
+            for i, text in enumerate(texts, 1):
+                for part in slices(text.lower(), BLANK):
+                    words = part.split()
+                    bounds[i] += len(words)
+                    yield words
+
+        words = np.fromiter(map(self.hashes.__getitem__, chain.from_iterable(lists())), np.uint64)
+        return words, np.cumsum(bounds)
 
     def _sets(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         words, bounds = self._hashes(texts)

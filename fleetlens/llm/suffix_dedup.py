@@ -9,7 +9,8 @@ strings choose alike, so only suffixes at anchors need sorting.  A segment is th
 text around an anchor that all strings with this anchor span.
 
 1. Anchors are sorted by their leading bytes, as hashes.  An anchor that occurs
-   once is dropped; segments that are equal as a whole are repeated as a whole.
+   once is dropped; segments that are equal as a whole, by a digest with a secret
+   key, are repeated as a whole.
 2. What is left, mostly the two ends of each passage, is range-partitioned by the
    leading bytes of its suffixes with sampled splitters.  Equal leading bytes
    always meet in one partition, so no match crosses a boundary.
@@ -28,6 +29,9 @@ are ignored.
 
 from __future__ import annotations
 
+import secrets
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -50,14 +54,15 @@ PLACE = (1 << 28) - 1
 class Anchors:
     """Finds the segments of many texts at once."""
 
-    def __init__(self, length: int = LENGTH, lead: int = LEAD, at_once: int = 1 << 21):
-        self.length, self.lead, self.at_once = length, lead, at_once
+    def __init__(self, length: int = LENGTH, key: bytes = b"", lead: int = LEAD, at_once: int = 1 << 21):
+        self.length, self.key, self.lead, self.at_once = length, key, lead, at_once
         self.value = _mix(np.arange(1, 257, dtype=np.uint64))
         self.scale = self.unscale = powers(0, 1)
 
     def _segments(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Text, first start, anchor, last start, hash of the leading bytes and of the segment, for each."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        """Text, first start, anchor, last start, hash of the leading bytes and digest of the segment, for each."""
+        joined = b"".join(texts)
+        data = np.frombuffer(joined, np.uint8)
         ends = np.cumsum([len(t) for t in texts])
         begins = ends - [len(t) for t in texts]
         counts = np.maximum(ends - begins - self.length + 1, 0)
@@ -78,9 +83,10 @@ class Anchors:
         anchor = (np.minimum(after[starts], before[starts + width - 1]) & np.uint64(PLACE)).astype(np.int64)
         new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)]))
         first, last, anchor = starts[new], starts[np.append(new[1:], total) - 1], anchor[new]
-        whole = _mix((sums[last + self.length] - sums[first]) * self.unscale[first] + (last - first).astype(np.uint64))
+        whole = np.frombuffer(b"".join(blake2b(joined[a:b], digest_size=8, key=self.key).digest()
+                                       for a, b in zip(first.tolist(), (last + self.length).tolist(), strict=True)), np.int64)
         text = np.searchsorted(ends, first, "right")
-        return text, first - begins[text], anchor - begins[text], last - begins[text], (gram[anchor] >> np.uint64(20)).astype(np.int64), whole.view(np.int64)
+        return text, first - begins[text], anchor - begins[text], last - begins[text], (gram[anchor] >> np.uint64(20)).astype(np.int64), whole
 
     def __call__(self, texts: list[bytes]):
         """For groups of texts: the place of the first and the group's segments."""
@@ -117,8 +123,10 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
     the first start, and the distances of anchor and last start from it.  Kinds:
     0, the segment as a whole is repeated; 1, it occurs once but shares its
     anchor; 2, one copy of a repeated segment, for others to be compared with."""
+    key = secrets.token_bytes(16)
+
     def find(batches):
-        anchors = worker_cache(f"anchors-{length}", lambda: Anchors(length))
+        anchors = worker_cache(f"anchors-{length}-{key.hex()}", lambda: Anchors(length, key))
         for batch in batches:
             rows = batch["row"].to_numpy()
             for at, (text, first, anchor, last, lead, whole) in anchors(_unpack(batch["text"].to_pylist())):

@@ -13,13 +13,17 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 GAP = re.compile(rb"[^0-9a-z\x80-\xff]")
 
 
-def word_lists(text: str | None, at_once: int = 1 << 20) -> Iterator[list[bytes]]:
-    """The words of a text in order, in lists of about ``at_once`` bytes, so that
-    a very long text does not become one very long list."""
-    data = (text or "").encode().lower()
+def slices(data: bytes, gap: re.Pattern, at_once: int = 1 << 20) -> Iterator[bytes]:
+    """Parts of about ``at_once`` bytes, cut where ``gap`` matches, so that a very
+    long text does not become one very long list of words."""
     at = 0
     while at < len(data):
-        gap = GAP.search(data, at + at_once)
-        end = gap.start() if gap else len(data)
-        yield WORD.findall(data, at, end)
+        found = gap.search(data, at + at_once)
+        end = found.start() if found else len(data)
+        yield data[at:end]
         at = end
+
+
+def word_lists(text: str | None, at_once: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text in order, in one list for each of its slices."""
+    return map(WORD.findall, slices((text or "").encode().lower(), GAP, at_once))
