@@ -7,9 +7,10 @@ frame and hands each micro-batch to :func:`process_batch`, which
 
 1. validates and types the batch and appends typed rows, quarantined rows
    and intake counts (``typed/``, ``quarantine/``, ``progress/``);
-2. keeps the stream's (partition, offset, time) keys so an out-of-order pair
-   is found whichever batch brings each of its two rows (``kafka_keys/``,
-   ``out_of_order/``);
+2. keeps the stream's (partition, offset, time) keys, filed by partition and
+   range of offsets, so an out-of-order pair is found whichever batch brings each
+   of its two rows, and a batch reads only the ranges it touches
+   (``kafka_keys/``, ``out_of_order/``);
 3. folds the batch's findings into the detection summary (``detections/``),
    so late rows still count and no watermark drops them;
 4. rebuilds incidents from the current detections and every correlation id
@@ -20,8 +21,8 @@ overwrite, and every read of earlier state takes only ``batch_id < n``.  A
 batch that is replayed after a failure therefore rewrites exactly its own
 partitions from the same inputs: nothing is taken twice or lost.  The
 checkpoint (Spark's offset and commit logs) records which files each batch
-took, so a restart resumes where the last committed batch ended.  Readers
-take the newest batch of the versioned tables, so they never see a
+took, so a restart resumes where the last committed batch ended.  One job at a
+time owns the state (see :mod:`fleetlens.streaming.owner`).  Readers take the newest batch of the versioned tables, so they never see a
 half-written set.
 """
 
@@ -31,7 +32,7 @@ import datetime as dt
 import hashlib
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -40,8 +41,11 @@ from fleetlens.operators import correlate, detections as D, rules as R
 from fleetlens.session import path_is_missing, prepare, run_concurrently, store_path
 from fleetlens.sources import feeds as fd
 from fleetlens.sources.contracts import FEEDS, contract
+from fleetlens.streaming.owner import owned
 
 BATCH = "batch_id"
+#: Offsets of a stream partition whose keys share a folder, and the number of folders.
+SLOT_OFFSETS, SLOTS = 200_000, 4096
 ALL_COLUMNS: list[str] = []
 for _feed in FEEDS:
     for _c in _feed.columns:
@@ -52,7 +56,7 @@ STATE_SCHEMAS = {
     "progress": "source string, rows_read bigint, rows_accepted bigint, rows_rejected bigint, "
                 "last_event_ts timestamp",
     "kafka_keys": "kafka_partition bigint, kafka_offset bigint, timestamp timestamp, atm_id string, "
-                  "correlation_id string",
+                  "correlation_id string, slot int",
     "out_of_order": "anomaly_type string, source string, kafka_partition bigint, kafka_offset bigint, "
                     "timestamp timestamp, prev_timestamp timestamp, atm_id string, correlation_id string",
     "ids": "source string, atm_id string, correlation_id string",
@@ -97,10 +101,11 @@ def _path(root: str, name: str) -> str:
     return posixpath.join(root, name)
 
 
-def _write(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+def _write(df: DataFrame, root: str, name: str, batch_id: int, within: tuple[str, ...] = ()) -> None:
+    """Write a batch's rows to a state table, filed by the columns ``within`` first."""
     (df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(_path(root, name)))
+     .partitionBy(*within, BATCH).parquet(_path(root, name)))
 
 
 def _read(spark: SparkSession, root: str, name: str, schema: str | StructType | None = None) -> DataFrame:
@@ -162,6 +167,27 @@ def detections_view(state: DataFrame, detected_at: dt.datetime) -> DataFrame:
         F.lit("static").alias("discovery_method"), F.lit(detected_at).cast("timestamp").alias("detected_at"))
 
 
+def offset_slot(offset: Column) -> Column:
+    """The folder of a message's key: one for each range of offsets of a stream
+    partition, reused after some hundred million messages."""
+    return F.pmod(F.xxhash64("kafka_partition", F.floor(offset / F.lit(SLOT_OFFSETS))), F.lit(SLOTS)).cast("int")
+
+
+def earlier_keys(keys: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Keys of earlier batches in the ranges of offsets that ``keys`` touch.  The
+    number of folders read follows the batch, not the history before it."""
+    near = [offset_slot(F.try_add(F.col("kafka_offset"), F.lit(d))) for d in (-1, 0, 1)]
+    low, high = F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high")
+    touched = keys.select("kafka_offset", F.explode(F.array(*near)).alias("slot")).groupBy("slot").agg(low, high).collect()
+    prior = _read(keys.sparkSession, root, "kafka_keys")
+    if not touched:
+        return prior.limit(0)
+    # Files carry the least and greatest offset, so this skips most of a folder that was reused.
+    low, high = min(r.low for r in touched), max(r.high for r in touched)
+    return prior.filter(F.col("slot").isin([r.slot for r in touched if r.slot is not None]) & (F.col(BATCH) < batch_id)
+                        & F.col("kafka_offset").between(max(low - 1, -2**63), min(high + 1, 2**63 - 1)))
+
+
 def _new_pairs(batch_keys: DataFrame, prior_keys: DataFrame) -> DataFrame:
     """Out-of-order pairs with at least one row in this batch."""
     prior_keys = prior_keys.select(*batch_keys.columns)
@@ -209,9 +235,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
         keys = typed["KAFK"].select("kafka_partition", "kafka_offset", "timestamp", "atm_id", "correlation_id") \
             .filter(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull()
                     & F.col("timestamp").isNotNull())
-        _write(keys, root, "kafka_keys", batch_id)
-        prior = _read(spark, root, "kafka_keys").filter(F.col(BATCH) < batch_id).drop(BATCH)
-        _write(_new_pairs(keys, prior), root, "out_of_order", batch_id)
+        _write(keys.withColumn("slot", offset_slot(F.col("kafka_offset"))), root, "kafka_keys", batch_id, within=("slot",))
+        _write(_new_pairs(keys, earlier_keys(keys, root, batch_id)), root, "out_of_order", batch_id)
         pairs = _read(spark, root, "out_of_order").filter(F.col(BATCH) == batch_id)
 
         rule_types = tuple(t for t in R.DEFAULT_TYPES)
@@ -249,11 +274,20 @@ def run(spark: SparkSession, data_dir: str, root: str | None = None, max_files_p
     ``max_files_per_trigger`` files) and stops.  With ``interval`` (such as
     ``'10 seconds'``) it keeps polling for new files until
     ``timeout_seconds`` pass (or forever when None).
+
+    While another job runs the stream of the same state folder, this one waits,
+    and then takes only what has arrived since.
     """
     prepare(spark)
     root = root or state_root(spark, data_dir)
     detected_at = detected_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stream = all_feeds_stream(spark, data_dir, max_files_per_trigger)
+    with owned(spark, root):
+        _take_in(spark, all_feeds_stream(spark, data_dir, max_files_per_trigger), root, interval, timeout_seconds, detected_at)
+    return root
+
+
+def _take_in(spark: SparkSession, stream: DataFrame, root: str, interval: str | None, timeout_seconds: float | None,
+             detected_at: dt.datetime) -> None:
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root, detected_at))
               .option("checkpointLocation", _path(root, "_checkpoint")))
@@ -264,7 +298,16 @@ def run(spark: SparkSession, data_dir: str, root: str | None = None, max_files_p
         query.stop()
     else:
         query.awaitTermination()
-    return root
+        if _last_number(spark, root, "offsets") != _last_number(spark, root, "commits"):
+            raise RuntimeError(f"the stream with state in {root} was stopped before it had taken in everything")
+
+
+def _last_number(spark: SparkSession, root: str, log: str) -> int:
+    """The newest batch in one of the stream's two logs: those begun and those done."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(root, "_checkpoint", log))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(n) for n in names if n.isdigit()), default=-1)
 
 
 # ---------------------------------------------------------------------------

@@ -1,10 +1,15 @@
+import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.plans import detect, ingest
 from fleetlens.sources.contracts import FEEDS
 from fleetlens.streaming import pipeline as S
+from fleetlens.streaming.owner import ClaimFile, owned
 from helpers import rows_of
 
 
@@ -45,3 +50,36 @@ def test_stream_equals_batch_across_restart(spark, small_dir, scratch):
 
     progress = {r["source"]: r["rows_in"] for r in S.progress_totals(spark, root).collect()}
     assert progress == {r["source"]: r["rows_read"] for r in ingest.ingest_counts(spark, small_dir).collect()}
+
+
+def test_two_jobs_started_together_both_return_everything(spark, small_dir, scratch):
+    root = os.path.join(scratch, "state")
+    with ThreadPoolExecutor(2) as pool:
+        jobs = [pool.submit(lambda: rows_of(S.ingest_totals(spark, S.run(spark, small_dir, root=root)))) for _ in range(2)]
+        found = [j.result() for j in jobs]
+    assert found[0] == found[1] == rows_of(ingest.ingest_counts(spark, small_dir))
+    assert not os.path.exists(os.path.join(root, "_owner"))
+
+
+def test_the_claim_of_a_job_that_died_is_taken_over(spark, scratch):
+    dead, next_one = ClaimFile(spark, scratch), ClaimFile(spark, scratch)
+    assert dead.take(stale=60) and not next_one.take(stale=60)
+    with pytest.raises(TimeoutError):
+        with owned(spark, scratch, patience=0):
+            pass
+    os.utime(os.path.join(scratch, "_owner"), (0, 0))
+    with owned(spark, scratch, patience=0):
+        assert dead.holder() != dead.name
+    assert dead.holder() is None
+
+
+def test_a_batch_reads_only_the_offset_ranges_it_touches(spark, scratch):
+    schema = "kafka_partition bigint, kafka_offset bigint, timestamp timestamp, atm_id string, correlation_id string"
+    at = lambda s: dt.datetime(2026, 3, 1) + dt.timedelta(seconds=s)
+    keys = lambda offsets: spark.createDataFrame([(0, o, at(o % 1000), "a", None) for o in offsets], schema)
+    for batch, first in enumerate(range(0, 20 * S.SLOT_OFFSETS, S.SLOT_OFFSETS)):
+        own = keys(range(first, first + 3))
+        S._write(own.withColumn("slot", S.offset_slot(F.col("kafka_offset"))), scratch, "kafka_keys", batch, within=("slot",))
+    late = S.earlier_keys(keys([S.SLOT_OFFSETS - 1, 5 * S.SLOT_OFFSETS + 3]), scratch, 20)
+    assert {r.kafka_offset // S.SLOT_OFFSETS for r in late.collect()} == {1, 5}
+    assert late.select(F.regexp_extract(F.input_file_name(), "batch_id=([0-9]+)", 1)).distinct().count() == 2
