@@ -21,6 +21,9 @@ _VALID_TS_PREFIX = "yyyy-MM-dd'T'HH:mm:ss"
 # ISO instant: date, 'T' or space, time, optional fraction, optional Z or +hh:mm.
 _ISO_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
+_SPACE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} "
+_DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}(:[0-9]{2})?)$"
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -107,6 +110,15 @@ def instant_of_trimmed(s: Column) -> Column:
     return F.when(s.rlike(_ISO_INSTANT), iso.try_cast("timestamp"))
 
 
+def repaired_instant(c: Column | str) -> Column:
+    """The instant of time text that the timestamp gate rejects although it has
+    only one meaning: a space instead of ``T``, or the day first, as in
+    ``05/03/2026 08:00``.  NULL for other text and for dates that do not exist."""
+    s = stripped(c)
+    day_first = F.concat(F.regexp_replace(s, _DAY_FIRST, "$3-$2-$1 $4"), F.when(F.length(s) == 16, F.lit(":00")).otherwise(F.lit("")))
+    return F.when(s.rlike(_SPACE_FORM), instant_of_trimmed(s)).when(s.rlike(_DAY_FIRST), instant_of_trimmed(day_first))
+
+
 def clip(c: Column | str, n: int) -> Column:
     """First ``n`` characters, with NULL shown as the text 'None'."""
     return F.substring(F.coalesce(_c(c).cast("string"), F.lit("None")), 1, n)

@@ -10,11 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.plans.context import Fleet
 from fleetlens.plans.ingest import read_typed_table, write_feed_outputs
-from fleetlens.plans.outliers import SCORE_COLUMNS, refresh_taxonomy, score_all, today_version
+from fleetlens.plans.outliers import no_scores, refresh_taxonomy, score_all, store_scores, today_version
 from fleetlens.session import store_path
 from fleetlens.sources import store
 from fleetlens.sources.contracts import CODES
@@ -42,22 +41,14 @@ def run_batch_chain(spark: SparkSession, data_dir: str, model_version: str | Non
 
     def score() -> None:
         scores = score_all(staged, version)
-        if scores is not None:
-            stored = store.replace_slice(scores, "scores", ["model_version", "source"])
-            done["scores"] = stored.filter(F.col("model_version") == version).select(*SCORE_COLUMNS)
+        done["scores"] = store_scores(no_scores(spark) if scores is None else scores, version)
 
     detect()
     score()
     dets = done["dets"]
-    current = done.get("scores")
-    if current is not None:
-        n_scores = current.count()
-        taxonomy = refresh_taxonomy(staged, current)
-    else:
-        n_scores = 0
-        taxonomy = store.latest_version(spark, "taxonomy")
+    taxonomy = refresh_taxonomy(staged, done["scores"])
     inc = store.replace(staged.use_detections(dets).incidents(), "incidents")
 
     sizes = [("typed_rows", int(typed_rows)), ("detections", dets.count()), ("incidents", inc.count()),
-             ("scores", int(n_scores)), ("taxonomy", taxonomy.count())]
+             ("scores", done["scores"].count()), ("taxonomy", taxonomy.count())]
     return spark.createDataFrame(sizes, "output string, row_count bigint")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import parse_instant
 from fleetlens.plans.context import Fleet
-from fleetlens.session import prepare, run_concurrently, store_path
+from fleetlens.session import fresh_path, prepare, run_concurrently, store_path
 from fleetlens.sources import feeds as fd
 from fleetlens.sources.contracts import FEEDS, contract
+from fleetlens.sources.export import export_checked, text_fields, write_csv
+from fleetlens.sources.replay import Quarantine, replay
 
 
 def read_feed(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
@@ -93,9 +95,7 @@ def write_feed_outputs(fleet: Fleet, out_dir: str, export: bool = True) -> None:
         yield lambda: (fd.quarantine_rows(raw, feed).write.mode("overwrite")
                        .json(posixpath.join(out_dir, "quarantine", feed.table)))
         if export:
-            yield lambda: (fd.accepted_raw(raw, feed).write.mode("overwrite").option("header", True)
-                           .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-                           .option("ignoreTrailingWhiteSpace", False).csv(posixpath.join(out_dir, "staged", feed.table)))
+            yield lambda: write_csv(fd.accepted_raw(raw, feed), posixpath.join(out_dir, "staged", feed.table))
 
     # The outputs of different feeds are independent jobs.
     run_concurrently([a for feed in FEEDS for a in outputs(feed)])
@@ -112,13 +112,41 @@ def ingest_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return ingest_counts(spark, data_dir)
 
 
+def export_staged(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted raw rows exported as headed CSV and read back, one array of texts
+    for each.  A field that did not survive raises an error; a rerun replaces
+    the files, which lie in the store's ``export`` folder by default."""
+    fleet, out_dir = Fleet(spark, data_dir), out_dir or store_path(spark, "export")
+    back = {}
+
+    def one(feed) -> None:
+        back[feed.code] = export_checked(fd.accepted_raw(fleet.raw(feed.code), feed), posixpath.join(out_dir, feed.table))
+
+    run_concurrently([lambda f=feed: one(f) for feed in FEEDS])
+    out = None
+    for feed in FEEDS:
+        part = back[feed.code].select(F.lit(feed.code).alias("source"), text_fields(back[feed.code]).alias("fields"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the feeds in anew, then replay the rejected rows whose only fault is a
+    known time form; lists all rejected rows.  The typed and held rows stay in
+    a new folder of the store's ``replay`` folder."""
+    out_dir = fresh_path(spark, "replay")
+    write_feed_outputs(Fleet(spark, data_dir), out_dir, export=False)
+    return replay(Quarantine(spark, out_dir))
+
+
 def read_typed_table(spark: SparkSession, out_dir: str, code: str) -> DataFrame:
-    """A typed table written by :func:`ingest_feeds`, columns in contract order."""
+    """A typed table written by :func:`ingest_feeds`, columns in contract order,
+    with the rows that were replayed from its quarantine."""
     feed = contract(code)
     # A feed without accepted rows leaves no file to take the schema from.
     schema = fd.typed_rows(fd.empty_raw(spark, feed), feed).schema
     df = spark.read.schema(schema).parquet(posixpath.join(out_dir, "typed", feed.table))
-    return df.select(*feed.columns, "event_date")
+    return df.select(*feed.columns, "event_date").unionByName(Quarantine(spark, out_dir).replayed(feed))
 
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,29 +71,34 @@ def score_all(fleet: Fleet, version: str, sources=feat.SCORED_SOURCES, since: dt
     return out
 
 
-def _empty_scores(spark: SparkSession) -> DataFrame:
+def no_scores(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "source string, timestamp timestamp, atm_id string, anomaly_score double, "
                                      "is_anomaly int, model_version string")
 
 
 def outlier_scores(spark: SparkSession, data_dir: str, model_version: str | None = None,
                    write: bool = True) -> DataFrame:
-    """Fit a forest per metric source, score its rows and store the scores
-    per (model_version, source), replacing that slice; register an outlier
+    """Fit a forest per metric source, score its rows and store the scores,
+    replacing those of the same model version; register an outlier
     class for each source with outliers."""
     fleet = Fleet(spark, data_dir)
     version = model_version or today_version()
     scores = score_all(fleet, version)
     if scores is None:
-        return _empty_scores(spark)
+        scores = no_scores(spark)
     if not write:
         return scores
-    stored = store.replace_slice(scores, "scores", ["model_version", "source"])
-    current = stored.filter(F.col("model_version") == version).select(*SCORE_COLUMNS)
+    current = store_scores(scores, version)
     refresh_taxonomy(fleet, current)
     return current
 
 
+def store_scores(scores: DataFrame, version: str) -> DataFrame:
+    """Replace the stored scores of a model version.  A source that has no rows
+    any more leaves no scores behind."""
+    return store.replace_partition(scores, "scores", "model_version", version, ("source",)).select(*SCORE_COLUMNS)
+
+
 def refresh_taxonomy(fleet: Fleet, scores: DataFrame | None) -> DataFrame:
     """Upsert the static classes and add outlier classes; writes a new version."""
     spark = fleet.spark
@@ -154,7 +159,7 @@ def forest_refit(spark: SparkSession, data_dir: str, since: str | None = None, n
     else:
         start = dt.date.fromisoformat(since)
     scores = score_all(fleet, "refit", since=start)
-    return _empty_scores(spark) if scores is None else scores
+    return no_scores(spark) if scores is None else scores
 
 
 def forest_reload(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def atm_daily(spark: SparkSession, data_dir: str, day: str | None = None) -> Dat
     facts = daily.atm_daily(*[R.on_day(f.typed(c), only) for c in ("ATMA", "ATMH", "KAFK", "WINOS")])
     if only is None:
         return store.replace(facts, "atm_daily", ["day"])
-    return store.replace_slice(facts, "atm_daily", ["day"]).filter(F.col("day") == F.lit(only))
+    return store.replace_partition(facts, "atm_daily", "day", str(only))
 
 
 def fleet_by_status(spark: SparkSession, data_dir: str, status: str = "critical") -> DataFrame:

@@ -76,14 +76,6 @@ def read_json_feed(spark: SparkSession, path: str, feed: FeedContract | str) ->
     return out
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: FeedContract | str) -> DataFrame:
-    """Raw rows from headed CSV files; columns are bound by header name."""
-    feed = contract(feed) if isinstance(feed, str) else feed
-    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-          .option("inferSchema", False).csv(path))
-    return project_contract(df, feed)
-
-
 def empty_raw(spark: SparkSession, feed: FeedContract) -> DataFrame:
     return spark.createDataFrame([], feed.raw_schema)
 
@@ -130,14 +122,15 @@ def _trimmed_name(name: str) -> str:
     return f"_trim_{name}"
 
 
-def type_rows(df: DataFrame, feed: FeedContract) -> DataFrame:
-    """Null tokens to NULL, casts, instant parsing and the UTC ``event_date``.
+def type_rows(df: DataFrame, feed: FeedContract, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Null tokens to NULL, casts, instant parsing and the UTC ``event_date``;
+    the columns ``keep`` follow as they are.
 
     Three projections, so that each field's trimmed text is computed once and
     reused by the null-token test, the number pattern and the cast (one
     nested expression would repeat the trim many times per value).
     """
-    trimmed = df.select(*feed.columns, *[T.stripped(n).alias(_trimmed_name(n)) for n in feed.columns])
+    trimmed = df.select(*feed.columns, *keep, *[T.stripped(n).alias(_trimmed_name(n)) for n in feed.columns])
 
     def typed(name: str, typ: str) -> Column:
         s = F.col(_trimmed_name(name))
@@ -150,9 +143,9 @@ def type_rows(df: DataFrame, feed: FeedContract) -> DataFrame:
             return F.when(present, T.instant_of_trimmed(s)).alias(name)
         return F.when(present, F.col(name)).alias(name)
 
-    cast = trimmed.select(*[typed(n, t) for n, t in feed.fields])
+    cast = trimmed.select(*[typed(n, t) for n, t in feed.fields], *keep)
     return cast.select(*[(T.finite(F.col(n)).alias(n) if t == DOUBLE else F.col(n)) for n, t in feed.fields],
-                       F.to_date("timestamp").alias("event_date"))
+                       F.to_date("timestamp").alias("event_date"), *keep)
 
 
 def accepted_raw(raw: DataFrame, feed: FeedContract) -> DataFrame:

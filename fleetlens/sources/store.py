@@ -2,7 +2,8 @@
 
 * ``replace``: overwrite a table, so reruns never accumulate rows;
 * ``append``: add a batch to an append-only log table;
-* ``replace_slice``: dynamic partition overwrite of some partitions only;
+* ``replace_partition``: overwrite the rows with one value of a column, also
+  when no such row is left;
 * ``write_version`` / ``latest_version``: write a new version of a table that
   a plan also reads (an upsert), then switch readers to it.  A version is
   listed in a small version log only after its data has committed, so
@@ -12,6 +13,7 @@
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +50,14 @@ def append(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_slice(df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
-    """Overwrite only the partitions present in ``df``."""
+def replace_partition(df: DataFrame, name: str, column: str, value: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Overwrite the rows of a table whose partition ``column`` has ``value``, and
+    return them.  All rows of ``df`` have it; if there are none, none are left."""
     spark = df.sparkSession
     path = table_location(spark, name)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    return _read_as(spark, path, df)
+    (df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+     .parquet(posixpath.join(path, f"{column}={quote(value, safe=' ')}")))
+    return _read_as(spark, path, df).filter(F.col(column) == F.lit(value).cast(df.schema[column].dataType))
 
 
 def read(spark: SparkSession, name: str) -> DataFrame | None:
