@@ -1,5 +1,4 @@
-"""Rule quality against planted scenario tags, and infrastructure evidence
-attached to ATM incidents."""
+"""Rule quality against planted scenario tags."""
 
 from __future__ import annotations
 
@@ -8,10 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import stripped
 from fleetlens.operators import rules as R
-from fleetlens.operators.temporal import count_between
-
-# Default findings of the feeds that carry no ATM: container restarts and malformed metrics.
-INFRA_KINDS = (("A4", "GCP"), ("A7", "PROM"))
 
 
 def _found_types(typed: DataFrame, source: str, types, t: R.Thresholds):
@@ -59,20 +54,3 @@ def label_evaluation(typed_by_source: dict[str, DataFrame], types=R.DEFAULT_TYPE
     return long.select("anomaly_type", F.col("tp").cast("bigint"), F.col("fp").cast("bigint"),
                        F.col("fn").cast("bigint"), ratio("tp", "fp").cast("double").alias("precision"),
                        ratio("tp", "fn").cast("double").alias("recall"))
-
-
-def attach_infrastructure(incidents: DataFrame, found: DataFrame, bucket_seconds: int = 600) -> DataFrame:
-    """ATM incidents with the cloud and service-metric findings timed within
-    their [earliest_ts, latest_ts], counted per anomaly type and source.
-
-    These feeds name no ATM, so time is all that links them; an incident
-    without a concurrent finding of a type has no row for it.  Findings are
-    counted in short time buckets, and never paired with incidents.
-    """
-    kinds = [F.struct(F.lit(a).alias("anomaly_type"), F.lit(s).alias("source"), F.lit(R.SEVERITIES[a]).alias("evidence_severity"))
-             for a, s in INFRA_KINDS]
-    asked = incidents.filter(F.exists("atm_ids", lambda a: a != "N/A")).select(
-        "incident_id", "atm_ids", "earliest_ts", "latest_ts", F.explode(F.array(*kinds)).alias("k")).select("*", "k.*").drop("k")
-    events = found.select("anomaly_type", "source", F.col("timestamp").alias("found_ts"))
-    return count_between(asked, events, ["anomaly_type", "source"], "earliest_ts", "latest_ts", "found_ts", "findings",
-                         bucket_seconds=bucket_seconds).filter(F.col("findings") > 0)

@@ -208,6 +208,15 @@ def decision_scores(features: DataFrame, model: ForestModel) -> DataFrame:
     return raw_scores(features, model).withColumn("anomaly_score", F.col("raw_score") - F.lit(model.offset))
 
 
+def flagged_by_two(features: DataFrame, first: ForestModel, second: ForestModel) -> tuple[float, float, float]:
+    """Percent of the rows that each of two models calls outliers, and percent
+    that only one of them does."""
+    both = raw_scores(raw_scores(features, first, "_first"), second, "_second")
+    a, b = F.col("_first") < F.lit(first.offset), F.col("_second") < F.lit(second.offset)
+    percent = lambda found: F.count_if(found) * 100.0 / F.count("*")
+    return tuple(both.agg(percent(a).alias("a"), percent(b).alias("b"), percent(a != b).alias("c")).first())
+
+
 # ---------------------------------------------------------------------------
 # saving and loading as plain data files
 # ---------------------------------------------------------------------------

@@ -45,7 +45,8 @@ class Fleet(FleetData):
             self._cache[key] = build()
         return self._cache[key]
 
-    def _pin(self, df: DataFrame) -> DataFrame:
+    def pin(self, df: DataFrame) -> DataFrame:
+        """Compute a small frame once that several branches of a plan read."""
         ensure_checkpoint_dir(self.spark)
         return df.checkpoint(eager=True)
 
@@ -59,7 +60,7 @@ class Fleet(FleetData):
             self.typed_map(sources), types, self.thresholds))
 
     def detections(self) -> DataFrame:
-        return self._memo("detections", lambda: self._pin(detections.summarise(self.findings(), self.run_ts)))
+        return self._memo("detections", lambda: self.pin(detections.summarise(self.findings(), self.run_ts)))
 
     def use_detections(self, dets: DataFrame) -> "Fleet":
         """Derive links and incidents from a given (for example stored) table."""
@@ -73,7 +74,7 @@ class Fleet(FleetData):
             self.detections(), self.typed_map(correlate.LINKED_SOURCES)))
 
     def id_groups(self) -> DataFrame:
-        return self._memo("id_groups", lambda: self._pin(correlate.correlate_by_id(self.links())))
+        return self._memo("id_groups", lambda: self.pin(correlate.correlate_by_id(self.links())))
 
     def time_clusters(self, window_seconds: int = 300) -> DataFrame:
         return self._memo(("time", window_seconds), lambda: correlate.correlate_by_time(

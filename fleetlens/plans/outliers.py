@@ -4,6 +4,7 @@ and the anomaly class taxonomy that scoring extends."""
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import round_whole
 from fleetlens.operators import advice, features as feat, forest
 from fleetlens.plans.context import Fleet
-from fleetlens.session import fresh_path, run_concurrently
+from fleetlens.session import fresh_path, run_concurrently, store_path
 from fleetlens.sources import store
 
 SCORE_COLUMNS = ["source", "timestamp", "atm_id", "anomaly_score", "is_anomaly", "model_version"]
@@ -188,3 +189,32 @@ def forest_reload(spark: SparkSession, data_dir: str, model_dir: str | None = No
         return spark.createDataFrame([], "source string, timestamp timestamp, atm_id string, "
                                          "anomaly_score_saved double, anomaly_score_loaded double, is_anomaly int")
     return out
+
+
+def model_path(spark: SparkSession, source: str, version: str) -> str:
+    """Where the store keeps a source's model of that version."""
+    return store_path(spark, "models", source, quote(version, safe=" "))
+
+
+def outlier_drift(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-16T00:00:00Z") -> DataFrame:
+    """How a model fitted before ``cutoff`` judges the rows that came since, next
+    to one fitted on those alone.  Both models stay in the store."""
+    fleet = Fleet(spark, data_dir)
+    is_old = F.coalesce(F.col("timestamp") < F.lit(cutoff).cast("timestamp"), F.lit(False))
+    names, results = ("until", "since"), {}
+
+    def compare(source: str) -> None:
+        rows = source_features(fleet, source)
+        parts = (rows.filter(is_old), rows.filter(~is_old))
+        sizes = [p.count() for p in parts]
+        flagged = (None,) * 3
+        if all(sizes):
+            for name, part in zip(names, parts, strict=True):
+                forest.save(forest.fit(part)[0], spark, model_path(spark, source, f"{name} {cutoff}"))
+            old, new = (forest.load(spark, model_path(spark, source, f"{name} {cutoff}")) for name in names)
+            flagged = forest.flagged_by_two(parts[1], old, new)
+        results[source] = (source, *sizes, *flagged)
+
+    run_concurrently([lambda s=source: compare(s) for source in feat.SCORED_SOURCES])
+    return spark.createDataFrame([results[s] for s in feat.SCORED_SOURCES], "source string, old_rows bigint, new_rows bigint, "
+                                 "old_model_pct double, refit_pct double, disagree_pct double")

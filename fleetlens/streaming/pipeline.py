@@ -35,15 +35,13 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from fleetlens.operators import correlate, detections as D, rules as R
-from fleetlens.session import path_is_missing, prepare, run_concurrently, store_path
+from fleetlens.session import prepare, run_concurrently, store_path
 from fleetlens.sources import feeds as fd
 from fleetlens.sources.contracts import FEEDS, contract
-from fleetlens.streaming.owner import owned
+from fleetlens.streaming.runner import BATCH, read_state, take_in, write_batch
 
-BATCH = "batch_id"
 #: Offsets of a stream partition whose keys share a folder, and the number of folders.
 SLOT_OFFSETS, SLOTS = 200_000, 4096
 ALL_COLUMNS: list[str] = []
@@ -97,28 +95,8 @@ def all_feeds_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
 # versioned state tables
 # ---------------------------------------------------------------------------
 
-def _path(root: str, name: str) -> str:
-    return posixpath.join(root, name)
-
-
-def _write(df: DataFrame, root: str, name: str, batch_id: int, within: tuple[str, ...] = ()) -> None:
-    """Write a batch's rows to a state table, filed by the columns ``within`` first."""
-    (df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*within, BATCH).parquet(_path(root, name)))
-
-
 def _read(spark: SparkSession, root: str, name: str, schema: str | StructType | None = None) -> DataFrame:
-    """A state table with a known schema, since a batch without rows leaves no
-    file to take it from; empty when no batch has written it yet."""
-    schema = schema or STATE_SCHEMAS[name]
-    known = spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("bigint"))
-    try:
-        return spark.read.schema(known.schema).parquet(_path(root, name))
-    except AnalysisException as e:
-        if not path_is_missing(e):
-            raise
-        return known
+    return read_state(spark, root, name, schema or STATE_SCHEMAS[name])
 
 
 def _batch_slice(spark: SparkSession, root: str, name: str, batch_id: int, schema: StructType) -> DataFrame:
@@ -217,9 +195,9 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
         raws = {feed.code: batch.filter(F.col("source") == feed.code).select(*feed.columns) for feed in FEEDS}
         # Typed and quarantine writes of different feeds are independent jobs.
         run_concurrently(
-            [(lambda f=feed: _write(fd.typed_rows(raws[f.code], f), root, posixpath.join("typed", f.table),
+            [(lambda f=feed: write_batch(fd.typed_rows(raws[f.code], f), root, posixpath.join("typed", f.table),
                                     batch_id)) for feed in FEEDS]
-            + [(lambda f=feed: _write(fd.quarantine_rows(raws[f.code], f), root,
+            + [(lambda f=feed: write_batch(fd.quarantine_rows(raws[f.code], f), root,
                                       posixpath.join("quarantine", f.table), batch_id)) for feed in FEEDS])
         # Later steps read the written typed slices: typing runs once per
         # batch and their lineage starts at stored files.
@@ -230,13 +208,13 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
             counts = fd.ingest_counts(raws[feed.code], feed).crossJoin(
                 typed[feed.code].agg(F.max("timestamp").alias("last_event_ts")))
             progress = counts if progress is None else progress.unionByName(counts)
-        _write(progress, root, "progress", batch_id)
+        write_batch(progress, root, "progress", batch_id)
 
         keys = typed["KAFK"].select("kafka_partition", "kafka_offset", "timestamp", "atm_id", "correlation_id") \
             .filter(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull()
                     & F.col("timestamp").isNotNull())
-        _write(keys.withColumn("slot", offset_slot(F.col("kafka_offset"))), root, "kafka_keys", batch_id, within=("slot",))
-        _write(_new_pairs(keys, earlier_keys(keys, root, batch_id)), root, "out_of_order", batch_id)
+        write_batch(keys.withColumn("slot", offset_slot(F.col("kafka_offset"))), root, "kafka_keys", batch_id, within=("slot",))
+        write_batch(_new_pairs(keys, earlier_keys(keys, root, batch_id)), root, "out_of_order", batch_id)
         pairs = _read(spark, root, "out_of_order").filter(F.col(BATCH) == batch_id)
 
         rule_types = tuple(t for t in R.DEFAULT_TYPES)
@@ -247,16 +225,16 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
                 found = part if found is None else found.unionByName(part)
         found = found.unionByName(R.out_of_order_findings(pairs))
         state = _merge_detections(_latest(spark, root, "detections", below=batch_id), _partial_detections(found))
-        _write(state, root, "detections", batch_id)
+        write_batch(state, root, "detections", batch_id)
 
         ids = correlate.correlation_ids({c: typed[c] for c in correlate.LINKED_SOURCES})
-        _write(ids, root, "ids", batch_id)
+        write_batch(ids, root, "ids", batch_id)
         all_ids = _read(spark, root, "ids").filter(F.col(BATCH) <= batch_id).drop(BATCH).distinct()
         latest = _latest(spark, root, "detections", below=batch_id + 1)
         dets = detections_view(state.limit(0) if latest is None else latest, detected_at)
         groups = correlate.correlate_by_id(correlate.links_from_ids(dets, all_ids))
         clusters = correlate.correlate_by_time(dets, groups)
-        _write(correlate.incidents(dets, groups, clusters, detected_at), root, "incidents", batch_id)
+        write_batch(correlate.incidents(dets, groups, clusters, detected_at), root, "incidents", batch_id)
     finally:
         batch.unpersist()
 
@@ -281,35 +259,11 @@ def run(spark: SparkSession, data_dir: str, root: str | None = None, max_files_p
     prepare(spark)
     root = root or state_root(spark, data_dir)
     detected_at = detected_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    with owned(spark, root):
-        _take_in(spark, all_feeds_stream(spark, data_dir, max_files_per_trigger), root, interval, timeout_seconds, detected_at)
+    take_in(spark, all_feeds_stream(spark, data_dir, max_files_per_trigger), root,
+            lambda df, batch_id: process_batch(df, batch_id, root, detected_at), interval, timeout_seconds)
     return root
 
 
-def _take_in(spark: SparkSession, stream: DataFrame, root: str, interval: str | None, timeout_seconds: float | None,
-             detected_at: dt.datetime) -> None:
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root, detected_at))
-              .option("checkpointLocation", _path(root, "_checkpoint")))
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.start()
-    if interval and timeout_seconds is not None:
-        query.awaitTermination(timeout_seconds)
-        query.stop()
-    else:
-        query.awaitTermination()
-        if _last_number(spark, root, "offsets") != _last_number(spark, root, "commits"):
-            raise RuntimeError(f"the stream with state in {root} was stopped before it had taken in everything")
-
-
-def _last_number(spark: SparkSession, root: str, log: str) -> int:
-    """The newest batch in one of the stream's two logs: those begun and those done."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(root, "_checkpoint", log))
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
-    return max((int(n) for n in names if n.isdigit()), default=-1)
-
-
 # ---------------------------------------------------------------------------
 # results
 # ---------------------------------------------------------------------------

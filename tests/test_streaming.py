@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from fleetlens.plans import detect, ingest
 from fleetlens.sources.contracts import FEEDS
 from fleetlens.streaming import pipeline as S
+from fleetlens.streaming import restarts
 from fleetlens.streaming.owner import ClaimFile, owned
+from fleetlens.streaming.runner import write_batch
 from helpers import rows_of
 
 
@@ -79,7 +82,38 @@ def test_a_batch_reads_only_the_offset_ranges_it_touches(spark, scratch):
     keys = lambda offsets: spark.createDataFrame([(0, o, at(o % 1000), "a", None) for o in offsets], schema)
     for batch, first in enumerate(range(0, 20 * S.SLOT_OFFSETS, S.SLOT_OFFSETS)):
         own = keys(range(first, first + 3))
-        S._write(own.withColumn("slot", S.offset_slot(F.col("kafka_offset"))), scratch, "kafka_keys", batch, within=("slot",))
+        write_batch(own.withColumn("slot", S.offset_slot(F.col("kafka_offset"))), scratch, "kafka_keys", batch, within=("slot",))
     late = S.earlier_keys(keys([S.SLOT_OFFSETS - 1, 5 * S.SLOT_OFFSETS + 3]), scratch, 20)
     assert {r.kafka_offset // S.SLOT_OFFSETS for r in late.collect()} == {1, 5}
     assert late.select(F.regexp_extract(F.input_file_name(), "batch_id=([0-9]+)", 1)).distinct().count() == 2
+
+
+def test_restart_loops_do_not_depend_on_batches(spark, scratch):
+    """Made-up starts over three days, landed one day at a time in shuffled order."""
+    rnd = random.Random(1)
+    columns = restarts.contract("TERM").columns
+    known = {"log_level": "INFO", "service_name": "s", "event_type": "STARTUP", "message": "m"}
+    starts = [(rnd.choice(["p", "q", None]), rnd.choice(["c1", "c2", None]), d * 86400 + rnd.randrange(0, 86400, 200)) for d in range(3) for _ in range(260)]
+    starts += [("p", "c1", 86300), ("p", "c2", 86400 + 200), ("p", "c2", 86400 + 200)]
+    stamp = lambda s: (dt.datetime(2026, 3, 1) + dt.timedelta(seconds=s))
+    rows = [{**dict.fromkeys(columns), **{c: "x" for c in restarts.contract("TERM").required}, **known, "pod_name": p, "container_id": c,
+             "timestamp": stamp(s).strftime("%Y-%m-%dT%H:%M:%S.000Z")} for p, c, s in starts]
+    whole = spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], restarts.contract("TERM").raw_schema)
+    root, landing = os.path.join(scratch, "state"), os.path.join(scratch, "landing")
+    for day in ("01", "02", "03"):
+        whole.where(f"timestamp like '2026-03-{day}%'").repartition(3).write.parquet(os.path.join(landing, f"service_log-{day}.parquet"))
+        restarts.run(spark, landing, root, max_files_per_trigger=2)
+    want = []
+    for pod in "pq":
+        runs = []
+        for s, c in sorted({(s, c or "") for p, c, s in starts if p == pod}):
+            if runs and s - runs[-1][-1][0] <= 300:
+                runs[-1].append((s, c))
+            else:
+                runs.append([(s, c)])
+        want += [(pod, stamp(r[0][0]), stamp(r[-1][0]), len(r), tuple(sorted({c for _, c in r} - {""}))) for r in runs if len({c for _, c in r} - {""}) > 1]
+    assert len(want) > 20 and rows_of(restarts.current_loops(spark, root)) == sorted(want, key=repr)
+    assert restarts.late_starts(spark, root) == 0
+    whole.where("timestamp like '2026-03-01T0%' and pod_name = 'p'").limit(1).write.parquet(os.path.join(landing, "service_log-late.parquet"))
+    restarts.run(spark, landing, root)
+    assert restarts.late_starts(spark, root) == 1 and rows_of(restarts.current_loops(spark, root)) == sorted(want, key=repr)
