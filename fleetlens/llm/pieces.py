@@ -7,16 +7,17 @@ encoded once; its ids are then copied to every place where it occurs.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 import numpy as np
 import regex
 
+from .keyed_hash import KeyedHash
+
 #: The split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER, LETTER, NUMBER, SPACE = range(4)
-ODD = np.uint64(0x9E3779B97F4A7C15)
-BASE = 0xD6E8FEB86659FD93
 #: Longer pieces are encoded each time they occur, so that the memo stays small.
 LONGEST = 256
 
@@ -31,12 +32,6 @@ def character_classes() -> np.ndarray:
     return out
 
 
-def powers(n: int, base: int) -> np.ndarray:
-    out = np.full(n + 1, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
 def piece_starts(chars: np.ndarray, first: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Where pieces begin.  ``chars``: code points of all texts in a row;
     ``first``: marks the first character of each text."""
@@ -65,20 +60,18 @@ def piece_starts(chars: np.ndarray, first: np.ndarray, classes: np.ndarray) -> n
 class PieceEncoder:
     """Encodes texts; ``encode`` gives the ids of each of a list of pieces.
 
-    Known pieces are found by a hash and then compared character by character.
-    The memo is emptied when it holds ``most`` pieces, or 16 characters for each,
-    so memory stays bounded whatever the corpus."""
+    Known pieces are found by a hash with a secret key, so no text can be written
+    that takes the ids of another.  The memo is emptied when it holds ``most``
+    pieces or 16 ids for each, so memory stays bounded whatever the corpus."""
 
     def __init__(self, encode: Callable[[list[str]], list], most: int = 1_000_000):
         self.encode, self.most, self.classes = encode, most, character_classes()
-        self.scale = self.unscale = powers(0, 1)
+        self.hashes = {kind: KeyedHash(secrets.token_bytes(16)) for kind in (np.uint16, np.uint32)}
         self.forget()
 
     def forget(self) -> None:
         self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.places, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.known = np.zeros(LONGEST, np.uint32)  # the characters of known pieces, and room for reading past the last
 
     def _learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = self.encode(pieces)
@@ -94,19 +87,15 @@ class PieceEncoder:
     def _pieces(self, chars: np.ndarray, begin: np.ndarray, end: np.ndarray) -> list[str]:
         return [chars[i:j].tobytes().decode("utf-32-le") for i, j in zip(begin.tolist(), end.tolist(), strict=True)]
 
-    def _hashes(self, chars: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        if len(chars) >= len(self.scale):
-            self.scale, self.unscale = (powers(len(chars) * 5 // 4, b) for b in (BASE, pow(BASE, -1, 1 << 64)))
-        value = (chars.astype(np.uint64) + np.uint64(1)) * ODD
-        value ^= value >> np.uint64(29)
-        value *= self.scale[:len(chars)]
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)])
-        hashes = (total[end] - total[begin]) * self.unscale[begin]
-        return hashes ^ hashes >> np.uint64(32)
+    def _hash(self, chars: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hashes of pieces.  Characters of two bytes at most, the usual case, take half the time."""
+        kind = np.uint16 if chars.max() < 1 << 16 else np.uint32
+        width = np.dtype(kind).itemsize
+        return self.hashes[kind](chars.astype(kind).view(np.uint8), width * begin, width * end)
 
     def _places(self, chars: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in the pool the ids of each piece lie, and how many."""
-        keys, at, back = np.unique(self._hashes(chars, begin, end), return_index=True, return_inverse=True)
+        keys, at, back = np.unique(self._hash(chars, begin, end), return_index=True, return_inverse=True)
         place = np.searchsorted(self.keys, keys)
         known = np.zeros(len(keys), bool)
         inside = place < len(self.keys)
@@ -115,31 +104,16 @@ class PieceEncoder:
         if len(new):
             b, e = begin[at[new]], end[at[new]]
             starts, sizes = self._learn(self._pieces(chars, b, e))
-            offsets = np.cumsum(e - b) - (e - b)
-            own = chars[np.repeat(b - offsets, e - b) + np.arange(int((e - b).sum()))]
             merged = np.concatenate([self.keys, keys[new]])
             order = np.argsort(merged, kind="stable")
             self.keys = merged[order]
-            added = ((self.starts, starts), (self.sizes, sizes), (self.places, len(self.known) - LONGEST + offsets), (self.lengths, e - b))
-            self.starts, self.sizes, self.places, self.lengths = (np.concatenate(x)[order] for x in added)
-            self.known = np.concatenate([self.known[:-LONGEST], own, np.zeros(LONGEST, np.uint32)])
+            self.starts, self.sizes = (np.concatenate(x)[order] for x in ((self.starts, starts), (self.sizes, sizes)))
             place = np.searchsorted(self.keys, keys)
-        place = place[back]
-        starts, sizes = self.starts[place], self.sizes[place]
-        # Different pieces may share a hash, and texts can be made so that they do.
-        length = end - begin
-        offsets, each = np.cumsum(length) - length, np.arange(int(length.sum()))
-        differs = self.known[np.repeat(self.places[place] - offsets, length) + each] != chars[np.repeat(begin - offsets, length) + each]
-        wrong = self.lengths[place] != length
-        if differs.any():
-            wrong |= np.logical_or.reduceat(differs, offsets)
-        if wrong.any():
-            starts[wrong], sizes[wrong] = self._learn(self._pieces(chars, begin[wrong], end[wrong]))
-        return starts, sizes
+        return self.starts[place][back], self.sizes[place][back]
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text begins (with the end)."""
-        if len(self.keys) > self.most or max(self.used, len(self.known)) > 16 * self.most:
+        if len(self.keys) > self.most or self.used > 16 * self.most:
             self.forget()
         data = [(t or "").encode("utf-32-le") for t in texts]
         bounds = np.concatenate([[0], np.cumsum([len(d) // 4 for d in data])]).astype(np.int64)

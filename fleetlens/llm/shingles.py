@@ -10,17 +10,13 @@ texts whose different shingles get the same hash.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from hashlib import blake2b
-from itertools import chain
 
 import numpy as np
 
-from .words import slices
+from .keyed_hash import KeyedHash
 
 WORDS = 5
-BLANK = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -29,41 +25,24 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """The 64-bit keyed hash of each word; known ones are remembered."""
-
-    def __init__(self, key: bytes, most: int = 1_000_000, longest: int = 64):
-        self.key, self.most, self.longest = key, most, longest
-
-    def __missing__(self, word: bytes) -> int:
-        value = int.from_bytes(blake2b(word, digest_size=8, key=self.key).digest(), "little")
-        if len(word) <= self.longest:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = value
-        return value
-
-
 class Shingler:
     """Hashes the words of many texts and combines neighbours for all at once."""
 
-    def __init__(self, words: int = WORDS, key: bytes = b"", at_once: int = 1 << 21):
-        self.words, self.at_once, self.hashes = words, at_once, WordHashes(key)
-        self.step = np.array([self.hashes[b" %d" % k] for k in range(words)], np.uint64) | np.uint64(1)
+    def __init__(self, words: int = WORDS, key: bytes = bytes(16), at_once: int = 1 << 21):
+        self.words, self.at_once, self.hash = words, at_once, KeyedHash(key)
+        self.lower = np.arange(256, dtype=np.uint8)
+        self.lower[65:91] += 32
+        self.blank = np.isin(np.arange(256), [32, *range(9, 14)])
+        self.step = self.hash(np.arange(words, dtype=np.uint8), np.arange(words), np.arange(words) + 1) | np.uint64(1)
 
     def _hashes(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every word, and where the words of each text begin."""
-        bounds = np.zeros(len(texts) + 1, np.int64)
-
-        def lists():
-            for i, text in enumerate(texts, 1):
-                for part in slices(text.lower(), BLANK):
-                    words = part.split()
-                    bounds[i] += len(words)
-                    yield words
-
-        words = np.fromiter(map(self.hashes.__getitem__, chain.from_iterable(lists())), np.uint64)
-        return words, np.cumsum(bounds)
+        data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+        inside = np.concatenate([[False], ~self.blank[data], [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        begin, end = edges[::2], edges[1::2]
+        bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
+        return self.hash(self.lower[data], begin, end), np.searchsorted(begin, bounds)
 
     def _sets(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         words, bounds = self._hashes(texts)

@@ -40,7 +40,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import session, stored, worker_cache
-from .pieces import BASE, powers
 from .shingles import _mix
 
 LENGTH = 200
@@ -49,6 +48,13 @@ LEAD = 64
 #: Segments with equal leading bytes that one task compares at most; it takes about 5 KB for each.
 GROUP = 1024
 PLACE = (1 << 28) - 1
+BASE = 0xD6E8FEB86659FD93
+
+
+def powers(n: int, base: int) -> np.ndarray:
+    out = np.full(n + 1, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
 
 
 class Anchors:

@@ -1,8 +1,11 @@
 """Texts made so that plain polynomial hashes of them collide: no operator may
 take two of them for the same.  The words are made up for the tests."""
 
+import json
 import os
 import secrets
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -10,7 +13,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from fleetlens.llm import bpe, exact_dedup, near_duplicates, suffix_dedup, token_codes
-from fleetlens.llm.pieces import PATTERN, PieceEncoder
+from fleetlens.llm.keyed_hash import KeyedHash
+from fleetlens.llm.pieces import PATTERN
 
 
 def twins(length, a="a", b="b"):
@@ -32,12 +36,15 @@ def test_colliding_pieces_get_their_own_ids(length):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [known.encode_ordinary(t or "") for t in texts]
 
 
-def test_a_wrong_hit_of_the_memo_is_noticed(monkeypatch):
-    monkeypatch.setattr(PieceEncoder, "_hashes", lambda self, chars, begin, end: (chars[begin] % 3).astype(np.uint64))
-    encoder, texts = PieceEncoder(lambda pieces: [list(map(ord, p)) for p in pieces], most=40), ["some words", "and some more", "é", "", "words " * 300]
-    for _ in range(3):
-        for text in texts:
-            assert encoder([text])[0].tolist() == list(map(ord, text))
+def test_keyed_hashes_equal_those_of_the_interpreter():
+    """Python hashes bytes by the same function; its key is 16 zero bytes for seed 0."""
+    parts = [b"a" * n for n in range(1, 40)] + ["é words".encode(), b"x" * 512]
+    ends = np.cumsum([len(p) for p in parts])
+    found = KeyedHash(bytes(16))(np.frombuffer(b"".join(parts), np.uint8), ends - [len(p) for p in parts], ends)
+    known = subprocess.run([sys.executable, "-c", f"print([hash(p) for p in {parts!r}])"], env={**os.environ, "PYTHONHASHSEED": "0"}, capture_output=True, text=True, check=True)
+    assert sys.hash_info.algorithm == "siphash13" and found.astype(np.int64).tolist() == json.loads(known.stdout.splitlines()[-1])
+    long = np.frombuffer(b"y" * 1300, np.uint8)
+    assert len({*KeyedHash(b"k" * 16)(long, np.array([0, 0, 1, 0]), np.array([600, 601, 601, 600])).tolist()}) == 2
 
 
 def test_colliding_words_in_token_files(spark):
