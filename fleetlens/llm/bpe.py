@@ -54,7 +54,7 @@ class Transducer:
 
     START = ((b"", -1, ()),)
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 60_000):
         self.ranks, self.most_states = ranks, most_states
         self.tokens = {i: t for t, i in ranks.items()}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
