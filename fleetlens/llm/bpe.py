@@ -32,6 +32,8 @@ from .common import session, worker_cache
 from .pieces import PieceEncoder
 
 RANKS = "byte_bpe_50k.tiktoken"
+#: States that a transducer keeps before it starts afresh: more of them save time, at about 1 MB for a thousand.
+STATES = 60_000
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -54,7 +56,7 @@ class Transducer:
 
     START = ((b"", -1, ()),)
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 60_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = STATES):
         self.ranks, self.most_states = ranks, most_states
         self.tokens = {i: t for t, i in ranks.items()}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
@@ -177,8 +179,8 @@ class StreamDecoder:
 class Codec:
     """A transducer with the memo of pieces, and the tables to print and decode ids."""
 
-    def __init__(self, ranks: bytes):
-        self.machine = Transducer(parse_ranks(ranks))
+    def __init__(self, ranks: bytes, most_states: int = STATES):
+        self.machine = Transducer(parse_ranks(ranks), most_states)
         self.encoder = PieceEncoder(lambda pieces: [self.machine.encode(p.encode()) for p in pieces])
         self.tokens = self.machine.tokens
         self.printed = {i: str(i) for i in self.tokens}
@@ -222,14 +224,14 @@ def decode(encoded: DataFrame, ranks: str | None = None, id_col: str = "id", ids
 
 
 def round_trip(docs: DataFrame, ranks: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-               chunk: int = 1 << 16) -> DataFrame:
+               chunk: int = 1 << 16, most_states: int = 150_000) -> DataFrame:
     """Encode every text, decode its ids again and return (id, n_tokens,
     ids_sha256, decoded_sha256).  The digests are of the ids in decimal, joined
     by blanks, and of the decoded text; texts and ids do not leave the task."""
     shared, key = _shared_ranks(session(docs.sparkSession), ranks)
 
     def run(batches):
-        codec = worker_cache(key, lambda: Codec(shared.value))
+        codec = worker_cache(f"{key}-{most_states}", lambda: Codec(shared.value, most_states))
         for batch in batches:
             rows = []
             for _, ids, bounds in codec.encoder.by_size(batch["text"].to_pylist()):
