@@ -3,10 +3,10 @@
 Fitting:
 
 1. Count the rows and set the sample size psi = min(``max_samples``, n).
-2. Draw one bounded *pool* of rows by a seeded hash of each row's key, so the
-   draw does not depend on partitioning (``rand()`` would).
-3. Each tree takes the psi pool rows with the smallest second hash of
-   (key, tree).  Only pool rows are expanded per tree.
+2. Every row picks its trees by a seeded hash of its key and the tree, so the draw
+   does not depend on partitioning (``rand()`` would).  About twice as many rows
+   as a tree needs pass.
+3. Each tree takes the psi of them with the smallest hashes.
 4. ``groupBy(tree).applyInPandas`` grows one tree per group: a random
    non-constant feature and a uniform cut per node, down to depth
    ceil(log2 psi).  Each tree has at most 2 psi - 1 nodes.

@@ -1,7 +1,6 @@
 """Evidence, history and review jobs against brute force.  All rows are made up."""
 
 import datetime as dt
-import os
 import random
 
 import pytest
