@@ -5,6 +5,9 @@
    not.  An ``N/A`` detection links to every id of its source.
 2. ``correlate_by_id``: ids whose linked detections span two or more
    sources.  A detection may sit in many groups; groups are never merged.
+   What an id links to follows from its *places*, the (source, ATM) pairs that
+   it was seen at.  A fleet has millions of ids but few sets of places, so
+   members and incident figures are worked out once for each set.
 3. ``correlate_by_time``: the remaining detections of each ATM, in time
    order, form anchored clusters: a cluster takes rows at most ``window``
    seconds after its *first* row, and the next row starts a new cluster.
@@ -23,6 +26,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.detections import atm_key
+
 LINKED_SOURCES = ("ATMA", "ATMH", "KAFK", "TERM")
 INCIDENT_COLUMNS = ["incident_id", "correlation_id", "atm_ids", "sources", "anomaly_types", "severity",
                     "event_count", "earliest_ts", "latest_ts", "description", "strategy", "created_at"]
@@ -32,8 +37,8 @@ def member_key(prefix: str = "") -> Column:
     return F.concat_ws("|", F.col(f"{prefix}anomaly_type"), F.col(f"{prefix}source"), F.col(f"{prefix}atm_id"))
 
 
-def correlation_ids(typed_by_source: dict[str, DataFrame]) -> DataFrame:
-    """Distinct (source, atm_id, correlation_id) over the linkable feeds."""
+def seen_ids(typed_by_source: dict[str, DataFrame]) -> DataFrame:
+    """(source, atm_id, correlation_id) of each row with an id in the linkable feeds."""
     parts = []
     for source in LINKED_SOURCES:
         if source not in typed_by_source:
@@ -44,16 +49,12 @@ def correlation_ids(typed_by_source: dict[str, DataFrame]) -> DataFrame:
     ids = parts[0]
     for p in parts[1:]:
         ids = ids.unionByName(p)
-    return ids.distinct()
+    return ids
 
 
 def detection_links(dets: DataFrame, typed_by_source: dict[str, DataFrame]) -> DataFrame:
     """One row per (detection, correlation id) it links to."""
-    return links_from_ids(dets, correlation_ids(typed_by_source))
-
-
-def links_from_ids(dets: DataFrame, ids: DataFrame) -> DataFrame:
-    """Links of detections to a distinct (source, atm_id, correlation_id) table."""
+    ids = seen_ids(typed_by_source).distinct()
     d = dets.filter(F.col("source").isin(list(LINKED_SOURCES))).select("anomaly_type", "source", "atm_id")
     by_atm = d.filter(F.col("atm_id") != "N/A").join(ids, ["source", "atm_id"], "inner")
     # N/A detections: at most one per (type, source) rule pair, so the side is
@@ -64,14 +65,31 @@ def links_from_ids(dets: DataFrame, ids: DataFrame) -> DataFrame:
     return by_atm.select(*cols).unionByName(by_source.select(*cols)).distinct()
 
 
-def correlate_by_id(links: DataFrame) -> DataFrame:
-    """Correlation ids whose linked detections come from two or more sources."""
-    g = links.groupBy("correlation_id").agg(
-        F.array_sort(F.collect_set(member_key())).alias("members"),
-        F.count_distinct("source").alias("n_sources"),
-    )
-    return g.filter(F.col("n_sources") >= 2).select(
-        "correlation_id", "members", F.col("n_sources").cast("bigint"))
+def id_places(seen: DataFrame) -> DataFrame:
+    """(correlation_id, places): the sorted distinct (source, atm_id) pairs each id
+    was seen at.  Rows without an ATM count as the place ``N/A`` of their source."""
+    place = F.struct("source", atm_key().alias("atm_id"))
+    return seen.groupBy("correlation_id").agg(F.array_sort(F.collect_set(place)).alias("places"))
+
+
+def place_groups(sets: DataFrame, dets: DataFrame) -> DataFrame:
+    """(places, members, n_sources) of the sets of places whose detections come
+    from two or more sources."""
+    d = dets.filter(F.col("source").isin(list(LINKED_SOURCES))).select("source", "atm_id", member_key().alias("member"))
+    spots = sets.select("places", F.explode("places").alias("at")).select("places", "at.source", "at.atm_id")
+    at_atm = spots.join(d.filter(F.col("atm_id") != "N/A"), ["source", "atm_id"])
+    # Bounded by the rule catalogue, as in detection_links.
+    at_source = spots.join(F.broadcast(d.filter(F.col("atm_id") == "N/A").drop("atm_id")), ["source"])
+    cols = ["places", "source", "member"]
+    return at_atm.select(*cols).unionByName(at_source.select(*cols)).groupBy("places").agg(
+        F.array_sort(F.collect_set("member")).alias("members"),
+        F.size(F.collect_set("source")).cast("bigint").alias("n_sources")).filter(F.col("n_sources") >= 2)
+
+
+def correlate_by_id(ids: DataFrame, groups: DataFrame) -> DataFrame:
+    """Correlation ids whose linked detections come from two or more sources, from
+    the places of each id and the groups of those places."""
+    return ids.join(groups, ["places"]).select("correlation_id", "members", "n_sources")
 
 
 def _anchored_clusters(items: Column, window_seconds: int) -> Column:
@@ -166,7 +184,8 @@ def incidents(dets: DataFrame, id_groups: DataFrame, time_clusters: DataFrame,
               created_at: dt.datetime | None = None) -> DataFrame:
     """Incidents: id groups (``CORR-<id>``) then time clusters (``WIN-<atm>-<n>``)."""
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    by_id = _rollup(id_groups.select("correlation_id", "members"), dets, ["correlation_id"]).select(
+    figures = _rollup(id_groups.select("members").distinct(), dets, ["members"])
+    by_id = id_groups.select("correlation_id", "members").join(figures, ["members"]).select(
         F.concat(F.lit("CORR-"), F.col("correlation_id")).alias("incident_id"),
         "correlation_id", "atm_ids", "sources", "anomaly_types", "severity", "event_count",
         "earliest_ts", "latest_ts", "description", F.lit("correlation_id").alias("strategy"),

@@ -74,7 +74,12 @@ class Fleet(FleetData):
             self.detections(), self.typed_map(correlate.LINKED_SOURCES)))
 
     def id_groups(self) -> DataFrame:
-        return self._memo("id_groups", lambda: self.pin(correlate.correlate_by_id(self.links())))
+        def build() -> DataFrame:
+            ids = self.pin(correlate.id_places(correlate.seen_ids(self.typed_map(correlate.LINKED_SOURCES))))
+            groups = correlate.place_groups(ids.select("places").distinct(), self.detections())
+            return self.pin(correlate.correlate_by_id(ids, groups))
+
+        return self._memo("id_groups", build)
 
     def time_clusters(self, window_seconds: int = 300) -> DataFrame:
         return self._memo(("time", window_seconds), lambda: correlate.correlate_by_time(
