@@ -5,16 +5,19 @@ data folder (files named ``<table>*.parquet``, or part files in folders of
 such a name), unions them into one wide
 frame and hands each micro-batch to :func:`process_batch`, which
 
-1. validates and types the batch and appends typed rows, quarantined rows
-   and intake counts (``typed/``, ``quarantine/``, ``progress/``);
+1. validates and types the batch and appends typed rows and quarantined rows
+   (``typed/``, ``quarantine/``);
 2. keeps the stream's (partition, offset, time) keys, filed by partition and
    range of offsets, so an out-of-order pair is found whichever batch brings each
    of its two rows, and a batch reads only the ranges it touches
    (``kafka_keys/``, ``out_of_order/``);
 3. folds the batch's findings into the detection summary (``detections/``),
    so late rows still count and no watermark drops them;
-4. rebuilds incidents from the current detections and every correlation id
-   seen so far (``ids/``, ``incidents/``).
+4. notes where the batch's own correlation ids have been seen so far
+   (``places/``) and rebuilds what incidents are made of for each set of places
+   that ids have in common (``place_sets/``, ``groups/``, ``clusters/``).  These
+   tables grow with the fleet, not with its history;
+5. appends the intake counts (``progress/``), which marks the batch as readable.
 
 Every output is a partition ``batch_id=<n>`` written with dynamic partition
 overwrite, and every read of earlier state takes only ``batch_id < n``.  A
@@ -22,13 +25,13 @@ batch that is replayed after a failure therefore rewrites exactly its own
 partitions from the same inputs: nothing is taken twice or lost.  The
 checkpoint (Spark's offset and commit logs) records which files each batch
 took, so a restart resumes where the last committed batch ended.  One job at a
-time owns the state (see :mod:`fleetlens.streaming.owner`).  Readers take the newest batch of the versioned tables, so they never see a
-half-written set.
+time owns the state (see :mod:`fleetlens.streaming.owner`).  Readers take the
+tables as of the newest readable batch, so they never see a half-written set, and
+can take an earlier one to see what has changed since.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import posixpath
 
@@ -44,12 +47,17 @@ from fleetlens.streaming.runner import BATCH, read_state, take_in, write_batch
 
 #: Offsets of a stream partition whose keys share a folder, and the number of folders.
 SLOT_OFFSETS, SLOTS = 200_000, 4096
+#: Folders that the places of correlation ids are spread over.
+ID_SLOTS = 64
+#: Part of the state's path: a stream whose state has another layout starts anew.
+LAYOUT = "2"
 ALL_COLUMNS: list[str] = []
 for _feed in FEEDS:
     for _c in _feed.columns:
         if _c not in ALL_COLUMNS:
             ALL_COLUMNS.append(_c)
 
+PLACES = "array<struct<source: string, atm_id: string>>"
 STATE_SCHEMAS = {
     "progress": "source string, rows_read bigint, rows_accepted bigint, rows_rejected bigint, "
                 "last_event_ts timestamp",
@@ -57,19 +65,20 @@ STATE_SCHEMAS = {
                   "correlation_id string, slot int",
     "out_of_order": "anomaly_type string, source string, kafka_partition bigint, kafka_offset bigint, "
                     "timestamp timestamp, prev_timestamp timestamp, atm_id string, correlation_id string",
-    "ids": "source string, atm_id string, correlation_id string",
+    "places": f"correlation_id string, places {PLACES}, slot int",
+    "place_sets": f"places {PLACES}",
+    "groups": f"places {PLACES}, members array<string>, n_sources bigint",
+    "clusters": "atm_id string, cluster_no bigint, anchor_ts timestamp, members array<string>",
     "detections": "anomaly_type string, source string, atm_id string, anomaly_name string, severity string, "
                   "detection_timestamp timestamp, _latest struct<timestamp: timestamp, description: string>, "
                   "event_count bigint",
-    "incidents": "incident_id string, atm_ids array<string>, sources array<string>, anomaly_types array<string>, "
-                 "severity string, event_count bigint, earliest_ts timestamp, latest_ts timestamp, strategy string",
 }
 
 
 def state_root(spark: SparkSession, data_dir: str) -> str:
     """The state folder of the stream over one data folder."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return store_path(spark, "streams", digest)
+    return store_path(spark, "streams", LAYOUT, digest)
 
 
 def feed_stream(spark: SparkSession, data_dir: str, feed, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,19 +108,18 @@ def _read(spark: SparkSession, root: str, name: str, schema: str | StructType |
     return read_state(spark, root, name, schema or STATE_SCHEMAS[name])
 
 
-def _batch_slice(spark: SparkSession, root: str, name: str, batch_id: int, schema: StructType) -> DataFrame:
+def _batch_slice(spark: SparkSession, root: str, name: str, batch_id: int,
+                 schema: str | StructType | None = None) -> DataFrame:
     """Rows one batch wrote to a state table; the partition filter prunes the
     read to that batch's folder."""
     return _read(spark, root, name, schema).filter(F.col(BATCH) == int(batch_id)).drop(BATCH)
 
 
-def _latest(spark: SparkSession, root: str, name: str, below: int | None = None) -> DataFrame | None:
-    """The newest version of a versioned table (optionally older than ``below``)."""
-    df = _read(spark, root, name)
-    if below is not None:
-        df = df.filter(F.col(BATCH) < below)
-    top = df.agg(F.max(BATCH)).collect()[0][0]
-    return None if top is None else df.filter(F.col(BATCH) == top).drop(BATCH)
+def newest_batch(spark: SparkSession, root: str, below: int | None = None) -> int:
+    """The newest batch whose state is complete (optionally before ``below``), or -1."""
+    done = _read(spark, root, "progress")
+    top = (done if below is None else done.filter(F.col(BATCH) < below)).agg(F.max(BATCH)).first()[0]
+    return -1 if top is None else top
 
 
 # ---------------------------------------------------------------------------
@@ -129,20 +137,18 @@ def _partial_detections(found: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("event_count"))
 
 
-def _merge_detections(prev: DataFrame | None, part: DataFrame) -> DataFrame:
-    both = part if prev is None else prev.select(*part.columns).unionByName(part)
-    return both.groupBy(*_SUMMARY_KEY).agg(
+def _merge_detections(prev: DataFrame, part: DataFrame) -> DataFrame:
+    return prev.select(*part.columns).unionByName(part).groupBy(*_SUMMARY_KEY).agg(
         F.max("anomaly_name").alias("anomaly_name"), F.max("severity").alias("severity"),
         F.min("detection_timestamp").alias("detection_timestamp"), F.max("_latest").alias("_latest"),
         F.sum("event_count").cast("bigint").alias("event_count"))
 
 
-def detections_view(state: DataFrame, detected_at: dt.datetime) -> DataFrame:
-    """Stored detection state in the detection table's columns."""
+def detections_view(state: DataFrame) -> DataFrame:
+    """Stored detection state as detections."""
     return state.select(
         "anomaly_type", "anomaly_name", "severity", "source", "atm_id", "detection_timestamp",
-        F.col("_latest.description").alias("description"), "event_count",
-        F.lit("static").alias("discovery_method"), F.lit(detected_at).cast("timestamp").alias("detected_at"))
+        F.col("_latest.description").alias("description"), "event_count")
 
 
 def offset_slot(offset: Column) -> Column:
@@ -188,8 +194,38 @@ def _new_pairs(batch_keys: DataFrame, prior_keys: DataFrame) -> DataFrame:
                         F.col("l.correlation_id").alias("correlation_id"))
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.datetime) -> None:
+def places_so_far(found: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The ids of a batch with all places they were seen at, in it or earlier.  Of
+    the history only the folders of these ids are read."""
+    slot = F.pmod(F.xxhash64("correlation_id"), F.lit(ID_SLOTS)).cast("int")
+    found = found.withColumn("slot", slot)
+    slots = [r.slot for r in found.select("slot").distinct().collect()]
+    before = _read(found.sparkSession, root, "places").filter(F.col("slot").isin(slots) & (F.col(BATCH) < batch_id)).drop(BATCH)
+    before = before.join(found.select("correlation_id"), ["correlation_id"], "left_semi")
+    return before.unionByName(found).groupBy("slot", "correlation_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("places"))
+
+
+def update_incidents(spark: SparkSession, root: str, batch_id: int, earlier: int, seen: DataFrame) -> None:
+    """Bring the state that incidents are read from up to date with a batch, whose
+    detections are stored and whose rows with a correlation id are ``seen``."""
+    found = correlate.id_places(seen).persist()
+    try:
+        write_batch(places_so_far(found, root, batch_id).repartition("slot"), root, "places", batch_id, within=("slot",))
+    finally:
+        found.unpersist()
+    # A set that no id has any more does no harm: its ids now have a larger one with the same members.
+    sets = _batch_slice(spark, root, "places", batch_id).select("places").unionByName(
+        _batch_slice(spark, root, "place_sets", earlier)).distinct()
+    write_batch(sets, root, "place_sets", batch_id)
+    dets = detections_view(_batch_slice(spark, root, "detections", batch_id))
+    write_batch(correlate.place_groups(_batch_slice(spark, root, "place_sets", batch_id), dets), root, "groups", batch_id)
+    write_batch(correlate.correlate_by_time(dets, _batch_slice(spark, root, "groups", batch_id)), root, "clusters", batch_id)
+
+
+def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
+    earlier = newest_batch(spark, root, below=batch_id)
     batch = batch.persist()
     try:
         raws = {feed.code: batch.filter(F.col("source") == feed.code).select(*feed.columns) for feed in FEEDS}
@@ -208,7 +244,6 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
             counts = fd.ingest_counts(raws[feed.code], feed).crossJoin(
                 typed[feed.code].agg(F.max("timestamp").alias("last_event_ts")))
             progress = counts if progress is None else progress.unionByName(counts)
-        write_batch(progress, root, "progress", batch_id)
 
         keys = typed["KAFK"].select("kafka_partition", "kafka_offset", "timestamp", "atm_id", "correlation_id") \
             .filter(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull()
@@ -224,17 +259,10 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
             if part is not None:
                 found = part if found is None else found.unionByName(part)
         found = found.unionByName(R.out_of_order_findings(pairs))
-        state = _merge_detections(_latest(spark, root, "detections", below=batch_id), _partial_detections(found))
-        write_batch(state, root, "detections", batch_id)
-
-        ids = correlate.correlation_ids({c: typed[c] for c in correlate.LINKED_SOURCES})
-        write_batch(ids, root, "ids", batch_id)
-        all_ids = _read(spark, root, "ids").filter(F.col(BATCH) <= batch_id).drop(BATCH).distinct()
-        latest = _latest(spark, root, "detections", below=batch_id + 1)
-        dets = detections_view(state.limit(0) if latest is None else latest, detected_at)
-        groups = correlate.correlate_by_id(correlate.links_from_ids(dets, all_ids))
-        clusters = correlate.correlate_by_time(dets, groups)
-        write_batch(correlate.incidents(dets, groups, clusters, detected_at), root, "incidents", batch_id)
+        write_batch(_merge_detections(_batch_slice(spark, root, "detections", earlier), _partial_detections(found)),
+                    root, "detections", batch_id)
+        update_incidents(spark, root, batch_id, earlier, correlate.seen_ids({c: typed[c] for c in correlate.LINKED_SOURCES}))
+        write_batch(progress, root, "progress", batch_id)
     finally:
         batch.unpersist()
 
@@ -244,8 +272,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, detected_at: dt.da
 # ---------------------------------------------------------------------------
 
 def run(spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None,
-        interval: str | None = None, timeout_seconds: float | None = None,
-        detected_at: dt.datetime | None = None) -> str:
+        interval: str | None = None, timeout_seconds: float | None = None) -> str:
     """Run the intake stream over ``data_dir``; returns its state folder.
 
     By default it takes every available file (in batches of
@@ -258,9 +285,8 @@ def run(spark: SparkSession, data_dir: str, root: str | None = None, max_files_p
     """
     prepare(spark)
     root = root or state_root(spark, data_dir)
-    detected_at = detected_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     take_in(spark, all_feeds_stream(spark, data_dir, max_files_per_trigger), root,
-            lambda df, batch_id: process_batch(df, batch_id, root, detected_at), interval, timeout_seconds)
+            lambda df, batch_id: process_batch(df, batch_id, root), interval, timeout_seconds)
     return root
 
 
@@ -289,23 +315,38 @@ def progress_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_detections(spark: SparkSession, root: str) -> DataFrame:
-    state = _latest(spark, root, "detections")
-    if state is None:
-        return spark.createDataFrame([], "anomaly_type string, anomaly_name string, severity string, "
-                                         "source string, atm_id string, detection_timestamp timestamp, "
-                                         "event_count bigint")
-    return state.select("anomaly_type", "anomaly_name", "severity", "source", "atm_id", "detection_timestamp",
-                        "event_count")
-
-
-def current_incidents(spark: SparkSession, root: str) -> DataFrame:
-    inc = _latest(spark, root, "incidents")
-    if inc is None:
-        return spark.createDataFrame([], "incident_id string, atm_ids array<string>, sources array<string>, "
-                                         "anomaly_types array<string>, severity string, event_count bigint, "
-                                         "earliest_ts timestamp, latest_ts timestamp, strategy string")
-    return inc.select("incident_id", "atm_ids", "sources", "anomaly_types", "severity", "event_count",
-                      "earliest_ts", "latest_ts", "strategy")
+    return detections_view(_batch_slice(spark, root, "detections", newest_batch(spark, root))).select(
+        "anomaly_type", "anomaly_name", "severity", "source", "atm_id", "detection_timestamp", "event_count")
+
+
+def current_incidents(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Incidents over all rows of the batches up to ``batch_id``, the newest by default."""
+    batch_id = newest_batch(spark, root) if batch_id is None else batch_id
+    noted = _read(spark, root, "places").filter(F.col(BATCH) <= batch_id)
+    ids = noted.groupBy("correlation_id").agg(F.max_by("places", BATCH).alias("places"))
+    groups = correlate.correlate_by_id(ids, _batch_slice(spark, root, "groups", batch_id))
+    found = correlate.incidents(detections_view(_batch_slice(spark, root, "detections", batch_id)), groups,
+                                _batch_slice(spark, root, "clusters", batch_id))
+    return found.select("incident_id", "atm_ids", "sources", "anomaly_types", "severity", "event_count",
+                        "earliest_ts", "latest_ts", "strategy")
+
+
+def incident_changes(spark: SparkSession, root: str, since: int, until: int | None = None) -> DataFrame:
+    """Incidents that the batches after ``since`` have opened, extended or closed.
+
+    Extended ones have more events, sources, types or ATMs, or began earlier, than they had.  Closed ones
+    were clusters in time whose detections have moved to another incident or
+    apart.  A cluster goes by its number, which an earlier new cluster shifts."""
+    facts = ["atm_ids", "sources", "anomaly_types", "severity", "event_count", "earliest_ts", "latest_ts"]
+    old, new = (current_incidents(spark, root, b).select("incident_id", F.struct(*facts).alias(name))
+                for b, name in ((since, "old"), (until, "new")))
+    both = old.join(new, ["incident_id"], "full").filter(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "opened").when(F.col("new").isNull(), "closed").otherwise("extended")
+    now = F.coalesce("new", "old")
+    added = F.coalesce("new.event_count", F.lit(0)) - F.coalesce("old.event_count", F.lit(0))
+    types = F.array_except(F.coalesce("new.anomaly_types", F.array()), F.coalesce("old.anomaly_types", F.array()))
+    return both.select("incident_id", change.alias("change"), now["atm_ids"].alias("atm_ids"), now["severity"].alias("severity"),
+                       types.alias("new_types"), added.alias("events_added"))
 
 
 def out_of_order_pairs(spark: SparkSession, root: str) -> DataFrame:

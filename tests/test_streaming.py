@@ -55,6 +55,35 @@ def test_stream_equals_batch_across_restart(spark, small_dir, scratch):
     assert progress == {r["source"]: r["rows_read"] for r in ingest.ingest_counts(spark, small_dir).collect()}
 
 
+def test_incidents_equal_a_full_rebuild_after_every_batch(spark, small_dir, scratch):
+    """Rows land in an order that lets ids grow over batches, and older rows come last."""
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    columns = S.current_incidents(spark, root).columns
+    assert S.current_incidents(spark, root).count() == 0
+    parts, states = 3, []
+    for part in range(parts):
+        for n, feed in enumerate(FEEDS):
+            table = pq.read_table(os.path.join(small_dir, f"{feed.table}.parquet"))
+            for folder, among in ((landing, [part]), (os.path.join(scratch, f"all-{part}"), range(part + 1))):
+                os.makedirs(folder, exist_ok=True)
+                # Each feed begins with another third of its rows, so the feeds of an id seldom arrive together.
+                rows = [i for i in range(table.num_rows) if (parts - 1 - i * parts // table.num_rows + n) % parts in among]
+                pq.write_table(table.take(rows), os.path.join(folder, f"{feed.table}-{part}.parquet" if folder == landing else f"{feed.table}.parquet"))
+        S.run(spark, landing, root=root)
+        states.append(rows_of(S.current_incidents(spark, root)))
+        whole = detect.incidents(spark, os.path.join(scratch, f"all-{part}"), write=False)
+        assert states[-1] == rows_of(whole.select(*columns))
+    assert rows_of(S.current_incidents(spark, root, batch_id=1)) == states[1]
+
+    old, new = ({r[0]: r for r in state} for state in states[1:])
+    changes = {r.incident_id: r for r in S.incident_changes(spark, root, since=1).collect()}
+    assert {i for i, r in changes.items() if r.change == "opened"} == new.keys() - old.keys()
+    assert {i for i, r in changes.items() if r.change == "closed"} == old.keys() - new.keys()
+    assert {i for i, r in changes.items() if r.change == "extended"} == {i for i in new.keys() & old.keys() if new[i] != old[i]} != set()
+    count = columns.index("event_count")
+    assert all(r.events_added == (new[i][count] if i in new else 0) - (old[i][count] if i in old else 0) for i, r in changes.items())
+
+
 def test_two_jobs_started_together_both_return_everything(spark, small_dir, scratch):
     root = os.path.join(scratch, "state")
     with ThreadPoolExecutor(2) as pool:
