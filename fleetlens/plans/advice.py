@@ -109,7 +109,7 @@ def anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_overview(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
     """Five stages of the flow in one table: sources, detections, outliers,
     incidents and recommendations."""
-    from fleetlens.plans.outliers import score_all, today_version
+    from fleetlens.plans.outliers import current_scores
 
     f = Fleet(spark, data_dir)
     none = F.lit(None).cast("double")
@@ -125,14 +125,9 @@ def flow_overview(spark: SparkSession, data_dir: str, model_version: str | None
                               F.count_distinct("atm_id").alias("c")).select(
         F.lit("detections"), d(F.col("a")), d(F.col("b")), d(F.col("c")), F.lit(None).cast("string"))
 
-    scores = score_all(f, model_version or today_version())
-    if scores is None:
-        outl = spark.createDataFrame([("outliers", 0.0, 0.0, None, "normal")],
-                                     "stage string, value1 double, value2 double, value3 double, level string")
-    else:
-        outl = scores.agg(F.count(F.lit(1)).alias("a"), F.sum("is_anomaly").alias("b")).select(
-            F.lit("outliers"), d(F.col("a")), d(F.coalesce(F.col("b"), F.lit(0))), none,
-            F.when(F.col("b") > F.col("a") * 0.10, F.lit("high")).otherwise(F.lit("normal")))
+    outl = current_scores(f, model_version).agg(F.count(F.lit(1)).alias("a"), F.coalesce(F.sum("is_anomaly"), F.lit(0)).alias("b")).select(
+        F.lit("outliers"), d(F.col("a")), d(F.col("b")), none,
+        F.when(F.col("b") > F.col("a") * 0.10, F.lit("high")).otherwise(F.lit("normal")))
 
     inc = f.incidents()
     inc_atms = inc.select(F.explode("atm_ids").alias("atm")).agg(F.count_distinct("atm").alias("c"))

@@ -41,7 +41,7 @@ def run_batch_chain(spark: SparkSession, data_dir: str, model_version: str | Non
 
     def score() -> None:
         scores = score_all(staged, version)
-        done["scores"] = store_scores(no_scores(spark) if scores is None else scores, version)
+        done["scores"] = store_scores(staged, no_scores(spark) if scores is None else scores, version)
 
     detect()
     score()

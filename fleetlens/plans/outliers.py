@@ -4,6 +4,7 @@ and the anomaly class taxonomy that scoring extends."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from fleetlens.session import fresh_path, run_concurrently, store_path
 from fleetlens.sources import store
 
 SCORE_COLUMNS = ["source", "timestamp", "atm_id", "anomaly_score", "is_anomaly", "model_version"]
+SCORE_RUNS = "model_version string, input string, run string, row_count bigint, written_at timestamp"
 
 
 def today_version() -> str:
@@ -89,15 +91,48 @@ def outlier_scores(spark: SparkSession, data_dir: str, model_version: str | None
         scores = no_scores(spark)
     if not write:
         return scores
-    current = store_scores(scores, version)
+    current = store_scores(fleet, scores, version)
     refresh_taxonomy(fleet, current)
     return current
 
 
-def store_scores(scores: DataFrame, version: str) -> DataFrame:
+def store_scores(fleet: Fleet, scores: DataFrame, version: str) -> DataFrame:
     """Replace the stored scores of a model version.  A source that has no rows
-    any more leaves no scores behind."""
-    return store.replace_partition(scores, "scores", "model_version", version, ("source",)).select(*SCORE_COLUMNS)
+    any more leaves no scores behind.
+
+    Once they are written, a log tells which input they are of."""
+    stamp, run = fleet.input_stamp(feat.SCORED_SOURCES), uuid.uuid4().hex
+    current = store.replace_partition(scores.withColumn("run", F.lit(run)), "scores", "model_version", version, ("source",))
+    done = fleet.spark.createDataFrame([(version, stamp, run, current.count(), fleet.run_ts)], SCORE_RUNS)
+    store.append(done, "score_runs")
+    return current.select(*SCORE_COLUMNS)
+
+
+def stored_scores(fleet: Fleet, version: str) -> DataFrame | None:
+    """The stored scores of a model version if they are complete and of the very
+    files that ``fleet`` reads."""
+    runs = store.read(fleet.spark, "score_runs")
+    if runs is None:
+        return None
+    of_input = (F.col("model_version") == version) & (F.col("input") == fleet.input_stamp(feat.SCORED_SOURCES))
+    last = runs.filter(of_input).orderBy(F.desc("written_at")).first()
+    if last is None or not last.row_count:
+        return None
+    schema = no_scores(fleet.spark).schema.add("run", "string")
+    kept = fleet.spark.read.schema(schema).parquet(store.table_location(fleet.spark, "scores")) \
+        .filter((F.col("model_version") == version) & (F.col("run") == last.run))
+    # Another run may have replaced them since, or have stopped while doing so.
+    return kept.select(*SCORE_COLUMNS) if kept.count() == last.row_count else None
+
+
+def current_scores(fleet: Fleet, model_version: str | None = None) -> DataFrame:
+    """The scores of ``fleet``: the stored ones, or new ones that are then stored."""
+    version = model_version or today_version()
+    found = stored_scores(fleet, version)
+    if found is not None:
+        return found
+    scores = score_all(fleet, version)
+    return store_scores(fleet, no_scores(fleet.spark) if scores is None else scores, version)
 
 
 def refresh_taxonomy(fleet: Fleet, scores: DataFrame | None) -> DataFrame:
@@ -117,8 +152,7 @@ def refresh_taxonomy(fleet: Fleet, scores: DataFrame | None) -> DataFrame:
 def taxonomy_refresh(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
     """The anomaly class table after seeding and adding outlier classes."""
     fleet = Fleet(spark, data_dir)
-    scores = score_all(fleet, model_version or today_version())
-    return refresh_taxonomy(fleet, scores)
+    return refresh_taxonomy(fleet, current_scores(fleet, model_version))
 
 
 def taxonomy_list(spark: SparkSession, data_dir: str, method: str | None = None) -> DataFrame:
@@ -129,7 +163,7 @@ def taxonomy_list(spark: SparkSession, data_dir: str, method: str | None = None)
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored metric row labelled -1 (outlier) or 1 (normal), next to
     its decision value, for which lower is stranger."""
-    scores = outlier_scores(spark, data_dir, write=False)
+    scores = current_scores(Fleet(spark, data_dir))
     return scores.select("source", "timestamp", "atm_id", "anomaly_score",
                          F.when(F.col("anomaly_score") < 0, -1).otherwise(1).cast("int").alias("prediction"))
 
@@ -137,7 +171,7 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_summary(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
     """Rows scored, outliers and flagged percent per source and overall, for
     the latest model version."""
-    scores = outlier_scores(spark, data_dir, model_version)
+    scores = current_scores(Fleet(spark, data_dir), model_version)
     latest = scores.agg(F.max("model_version").alias("v"))
     rows = scores.join(latest, scores["model_version"] == latest["v"], "left_semi")
     g = rows.rollup("source").agg(F.count(F.lit(1)).cast("bigint").alias("rows_scored"),

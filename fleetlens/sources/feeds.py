@@ -218,6 +218,20 @@ class FleetData:
         df = self._load_raw(code)
         return df if df is not None else empty_raw(self.spark, contract(code))
 
+    def input_stamp(self, codes) -> str:
+        """A text that changes when a file of these feeds is added, removed or
+        rewritten.  No column of the files is read for it."""
+        files = None
+        for code in codes:
+            if self.exists(code):
+                one = self.raw(code).select(F.lit(code).alias("feed"), "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+                files = one if files is None else files.unionByName(one)
+        if files is None:
+            return ""
+        known = F.xxhash64("feed", "file_path", "file_size", "file_modification_time")
+        found = files.distinct().agg(F.count(F.lit(1)), F.bit_xor(known)).first()
+        return f"{found[0]} files {found[1]}"
+
     def typed(self, code: str) -> DataFrame:
         if code not in self._typed:
             feed = contract(code)
