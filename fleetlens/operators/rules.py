@@ -14,6 +14,7 @@ gives two findings without a second pass over the table.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cache
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -229,9 +230,10 @@ def out_of_order_findings(pairs: DataFrame) -> DataFrame:
     )
 
 
-def source_findings(typed: DataFrame, source: str, types=DEFAULT_TYPES,
-                    t: Thresholds = Thresholds()) -> DataFrame | None:
-    """Every rule of one source in a single pass, one finding per firing rule."""
+@cache
+def _firing(source: str, types: tuple[str, ...], t: Thresholds) -> tuple[Column, Column] | None:
+    """Whether any rule of a source fires on a row, and an array with the parts of
+    a finding for each that does.  Built once, as the readers' columns are."""
     rules = rules_for(types, source)
     if not rules:
         return None
@@ -246,6 +248,16 @@ def source_findings(typed: DataFrame, source: str, types=DEFAULT_TYPES,
     any_rule = F.lit(False)
     for r in rules:
         any_rule = any_rule | F.coalesce(r.predicate(t), F.lit(False))
+    return any_rule, fired
+
+
+def source_findings(typed: DataFrame, source: str, types=DEFAULT_TYPES,
+                    t: Thresholds = Thresholds()) -> DataFrame | None:
+    """Every rule of one source in a single pass, one finding per firing rule."""
+    firing = _firing(source, tuple(types), t)
+    if firing is None:
+        return None
+    any_rule, fired = firing
     hits = typed.filter(any_rule).select(
         F.col("timestamp"),
         _entity(typed, "atm_id").alias("atm_id"),

@@ -12,11 +12,15 @@ with failures giving NULL (never a rejection), the timestamp is parsed as an
 instant and ``event_date`` is its UTC date.  Rejected rows go to quarantine
 with the names of the failing fields.  Repeated rows are kept everywhere: a
 re-delivery is data, not an error.
+
+The expressions of a feed are the same for every job, and building them takes
+seconds for all feeds together, so a process builds them once and keeps them.
 """
 
 from __future__ import annotations
 
 import posixpath
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +44,16 @@ def table_path(data_dir: str, table: str) -> str:
     return posixpath.join(data_dir, f"{table}.parquet")
 
 
+@cache
+def _text_column(name: str, present: bool) -> Column:
+    return (F.col(name) if present else F.lit(None)).cast("string").alias(name)
+
+
 def project_contract(df: DataFrame, feed: FeedContract) -> DataFrame:
     """Keep the contract's columns in order as text, drop extras and fill
     absent ones with NULL."""
     present = set(df.columns)
-    cols = [
-        (F.col(n).cast("string") if n in present else F.lit(None).cast("string")).alias(n)
-        for n in feed.columns
-    ]
-    return df.select(*cols)
+    return df.select(*[_text_column(n, n in present) for n in feed.columns])
 
 
 def read_raw(spark: SparkSession, data_dir: str, feed: FeedContract | str) -> DataFrame:
@@ -84,6 +89,7 @@ def empty_raw(spark: SparkSession, feed: FeedContract) -> DataFrame:
 # validation and typing
 # ---------------------------------------------------------------------------
 
+@cache
 def missing_fields(feed: FeedContract) -> Column:
     """Required fields that are missing, in the feed's column order."""
     return F.array_compact(F.array(*[
@@ -91,6 +97,7 @@ def missing_fields(feed: FeedContract) -> Column:
     ]))
 
 
+@cache
 def bad_timestamp() -> Column:
     """True when a timestamp is present but fails the time check."""
     return ~T.is_missing_required("timestamp") & ~T.is_valid_timestamp_text("timestamp")
@@ -105,6 +112,7 @@ def is_accepted() -> Column:
     return (F.size(F.col(MISSING)) == 0) & ~F.col(BAD_TS)
 
 
+@cache
 def passes_checks(feed: FeedContract) -> Column:
     """Both checks as one plain predicate over the raw columns.
 
@@ -122,16 +130,9 @@ def _trimmed_name(name: str) -> str:
     return f"_trim_{name}"
 
 
-def type_rows(df: DataFrame, feed: FeedContract, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Null tokens to NULL, casts, instant parsing and the UTC ``event_date``;
-    the columns ``keep`` follow as they are.
-
-    Three projections, so that each field's trimmed text is computed once and
-    reused by the null-token test, the number pattern and the cast (one
-    nested expression would repeat the trim many times per value).
-    """
-    trimmed = df.select(*feed.columns, *keep, *[T.stripped(n).alias(_trimmed_name(n)) for n in feed.columns])
-
+@cache
+def _typing_steps(feed: FeedContract) -> tuple[list[Column], list[Column], list[Column]]:
+    """The columns of the three projections of :func:`type_rows`."""
     def typed(name: str, typ: str) -> Column:
         s = F.col(_trimmed_name(name))
         present = F.col(name).isNotNull() & ~s.isin(T.NULL_TOKENS)
@@ -143,9 +144,22 @@ def type_rows(df: DataFrame, feed: FeedContract, keep: tuple[str, ...] = ()) ->
             return F.when(present, T.instant_of_trimmed(s)).alias(name)
         return F.when(present, F.col(name)).alias(name)
 
-    cast = trimmed.select(*[typed(n, t) for n, t in feed.fields], *keep)
-    return cast.select(*[(T.finite(F.col(n)).alias(n) if t == DOUBLE else F.col(n)) for n, t in feed.fields],
-                       F.to_date("timestamp").alias("event_date"), *keep)
+    return ([T.stripped(n).alias(_trimmed_name(n)) for n in feed.columns],
+            [typed(n, t) for n, t in feed.fields],
+            [(T.finite(F.col(n)).alias(n) if t == DOUBLE else F.col(n)) for n, t in feed.fields]
+            + [F.to_date("timestamp").alias("event_date")])
+
+
+def type_rows(df: DataFrame, feed: FeedContract, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Null tokens to NULL, casts, instant parsing and the UTC ``event_date``;
+    the columns ``keep`` follow as they are.
+
+    Three projections, so that each field's trimmed text is computed once and
+    reused by the null-token test, the number pattern and the cast (one
+    nested expression would repeat the trim many times per value).
+    """
+    trimmed, cast, finite = _typing_steps(feed)
+    return df.select(*feed.columns, *keep, *trimmed).select(*cast, *keep).select(*finite, *keep)
 
 
 def accepted_raw(raw: DataFrame, feed: FeedContract) -> DataFrame:
