@@ -74,6 +74,17 @@ def test_attached_findings_lie_near_a_member(spark):
     assert want and rows_of(got) == sorted(want, key=repr)
 
 
+def test_incidents_with_the_same_members_share_one_lookup(spark):
+    detections = spark.createDataFrame([("A1", "KAFK", "a", at(0)), ("A2", "ATMA", "a", at(60))], "anomaly_type string, source string, atm_id string, detection_timestamp timestamp")
+    found = spark.createDataFrame([("GCP", "A4", "x", at(s)) for s in (-101, -100, 10, 10, 90, 160, 161)], "source string, anomaly_type string, resource string, timestamp timestamp")
+    both = ["A1|KAFK|a", "A2|ATMA|a"]
+    incidents = spark.createDataFrame([(f"i{n}", both) for n in range(50)] + [("j", both[:1])], "incident_id string, members array<string>")
+    sets = I.member_sets(incidents).localCheckpoint()
+    assert sets.count() == 2
+    want = [(f"i{n}", "GCP", "A4", "x", 5, at(-100), at(160), 10.0) for n in range(50)] + [("j", "GCP", "A4", "x", 4, at(-100), at(90), 10.0)]
+    assert rows_of(I.attach_by_set(incidents, sets, detections, found, 100)) == sorted(want, key=repr)
+
+
 def test_drift_compares_two_stored_models(spark, small_dir):
     rows = outliers.outlier_drift(spark, small_dir).collect()
     assert [r.source for r in rows] == ["KAFK", "WINOS", "GCP", "PROM"]
