@@ -111,17 +111,15 @@ def store_scores(fleet: Fleet, scores: DataFrame, version: str) -> DataFrame:
 def stored_scores(fleet: Fleet, version: str) -> DataFrame | None:
     """The stored scores of a model version if they are complete and of the very
     files that ``fleet`` reads."""
-    runs = store.read(fleet.spark, "score_runs")
+    runs = store.read_log(fleet.spark, "score_runs")
     if runs is None:
         return None
     of_input = (F.col("model_version") == version) & (F.col("input") == fleet.input_stamp(feat.SCORED_SOURCES))
     last = runs.filter(of_input).orderBy(F.desc("written_at")).first()
     if last is None or not last.row_count:
         return None
-    schema = no_scores(fleet.spark).schema.add("run", "string")
-    kept = fleet.spark.read.schema(schema).parquet(store.table_location(fleet.spark, "scores")) \
-        .filter((F.col("model_version") == version) & (F.col("run") == last.run))
-    # Another run may have replaced them since, or have stopped while doing so.
+    kept = store.read(fleet.spark, "scores").filter((F.col("model_version") == version) & (F.col("run") == last.run))
+    # Another run may have replaced them since.
     return kept.select(*SCORE_COLUMNS) if kept.count() == last.row_count else None
 
 
@@ -144,9 +142,9 @@ def refresh_taxonomy(fleet: Fleet, scores: DataFrame | None) -> DataFrame:
     seed = advice.static_classes(remedies)
     discovered = advice.outlier_classes(scores) if scores is not None else seed.limit(0).drop("description") \
         .withColumn("description", F.lit(None).cast("string"))
-    old = store.latest_version(spark, "taxonomy")
+    old = store.read(spark, "taxonomy")
     new = advice.upsert_taxonomy(old, seed, discovered, fleet.run_ts)
-    return store.write_version(new, "taxonomy")
+    return store.replace(new, "taxonomy")
 
 
 def taxonomy_refresh(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:

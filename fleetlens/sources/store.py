@@ -1,110 +1,120 @@
 """Stored result tables under the store folder (see :mod:`fleetlens.session`).
 
-* ``replace``: overwrite a table, so reruns never accumulate rows;
-* ``append``: add a batch to an append-only log table;
-* ``replace_partition``: overwrite the rows with one value of a column, also
+* ``replace``: write a new version of a table, so reruns never accumulate rows;
+* ``replace_partition``: the same for the rows with one value of a column, also
   when no such row is left;
-* ``write_version`` / ``latest_version``: write a new version of a table that
-  a plan also reads (an upsert), then switch readers to it.  A version is
-  listed in a small version log only after its data has committed, so
-  readers never see a half-written set.
+* ``append``: add a batch to an append-only log table;
+* ``read`` and ``read_log``: the table as of now.
+
+Every write goes to a folder of its own and is then listed in a small version log, so
+readers never see a half-written set, jobs may run side by side, and a frame that was
+read or returned earlier keeps its files while others replace the table.  Folders of
+versions that nobody reads any more are left for the operator to remove.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
-from urllib.parse import quote
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.session import path_is_missing, store_path
 
+#: ``part`` and ``value`` name the column and value that a version is limited to.
+VERSIONS = "version bigint, folder string, part string, value string, schema string"
+
 
 def table_location(spark: SparkSession, name: str) -> str:
     return store_path(spark, "tables", name)
 
 
-def replace(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    spark = df.sparkSession
-    path = table_location(spark, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return _read_as(spark, path, df)
+def _versions(spark: SparkSession, name: str) -> list[Row]:
+    """The version log of a table, oldest first."""
+    log = posixpath.join(table_location(spark, name), "_versions")
+    try:
+        rows = spark.read.schema(VERSIONS).option("recursiveFileLookup", "true").parquet(log).collect()
+    except AnalysisException as e:
+        if not path_is_missing(e):
+            raise
+        return []
+    return sorted(rows, key=lambda r: (r.version, r.folder or ""))
+
+
+def _folder(spark: SparkSession, name: str, version: Row) -> str:
+    return posixpath.join(table_location(spark, name), version.folder or f"v={version.version}")
 
 
-def _read_as(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
-    """Read a table back with the schema and column order it was written
-    with, so partition values such as a version '2026-03-05' stay text
-    instead of being inferred as dates."""
-    return spark.read.schema(written.schema).parquet(path).select(*written.columns)
+def _write(df: DataFrame, name: str, partition_by: tuple[str, ...], part: str | None = None, value: str | None = None) -> DataFrame:
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    known = _versions(spark, name)
+    new = Row(version=known[-1].version + 1 if known else 0, folder=posixpath.join("_data", run), part=part, value=value, schema=df.schema.json())
+    path = _folder(spark, name, new)
+    df.write.partitionBy(*partition_by).parquet(path)
+    # Listed only now that the data has committed; in a folder of its own, as another job may do the same.
+    spark.createDataFrame([new], VERSIONS).coalesce(1).write.parquet(posixpath.join(table_location(spark, name), "_versions", run))
+    return _read_version(spark, name, new)
 
 
-def append(df: DataFrame, name: str) -> DataFrame:
-    spark = df.sparkSession
-    path = table_location(spark, name)
-    df.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+def _read_version(spark: SparkSession, name: str, version: Row) -> DataFrame:
+    """Read a version with the schema and column order it was written with, so
+    partition values such as '2026-03-05' stay text instead of being inferred as dates."""
+    path = _folder(spark, name, version)
+    if version.schema is None:
+        return spark.read.parquet(path)
+    schema = StructType.fromJson(json.loads(version.schema))
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def replace(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace a table, which ``df`` may read itself, and return the new rows."""
+    return _write(df, name, partition_by)
 
 
 def replace_partition(df: DataFrame, name: str, column: str, value: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Overwrite the rows of a table whose partition ``column`` has ``value``, and
-    return them.  All rows of ``df`` have it; if there are none, none are left."""
-    spark = df.sparkSession
-    path = table_location(spark, name)
-    (df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-     .parquet(posixpath.join(path, f"{column}={quote(value, safe=' ')}")))
-    return _read_as(spark, path, df).filter(F.col(column) == F.lit(value).cast(df.schema[column].dataType))
+    """Replace the rows of a table whose ``column`` has ``value``, and return
+    them.  All rows of ``df`` have it; if there are none, none are left."""
+    return _write(df, name, partition_by, column, value)
 
 
-def read(spark: SparkSession, name: str) -> DataFrame | None:
-    path = table_location(spark, name)
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if not path_is_missing(e):
-            raise
-        return None
+def append(df: DataFrame, name: str) -> DataFrame:
+    """Add rows to a log table and return all of it."""
+    path = table_location(df.sparkSession, name)
+    df.write.parquet(posixpath.join(path, f"batch={uuid.uuid4().hex}"))
+    return read_log(df.sparkSession, name)
 
 
-def _version_log(spark: SparkSession, name: str) -> str:
-    return posixpath.join(table_location(spark, name), "_versions")
+def read_log(spark: SparkSession, name: str) -> DataFrame | None:
+    """All rows of a log table, or None when nothing is stored."""
+    return _read_plain(spark.read.option("recursiveFileLookup", "true"), table_location(spark, name))
 
 
-def _committed(spark: SparkSession, name: str) -> list[int]:
+def _read_plain(reader: DataFrameReader, path: str) -> DataFrame | None:
     try:
-        rows = spark.read.parquet(_version_log(spark, name)).agg(F.max("version")).collect()
+        return reader.parquet(path)
     except AnalysisException as e:
         if not path_is_missing(e):
             raise
-        return []
-    top = rows[0][0] if rows else None
-    return [] if top is None else [int(top)]
+        return None
 
 
-def latest_version(spark: SparkSession, name: str) -> DataFrame | None:
-    """The newest committed version of a versioned table, if any."""
-    committed = _committed(spark, name)
-    if not committed:
-        return None
-    return spark.read.parquet(posixpath.join(table_location(spark, name), f"v={committed[-1]}"))
-
-
-def write_version(df: DataFrame, name: str, version: int | None = None) -> DataFrame:
-    """Write ``df`` as a new version, then record it in the version log.
-
-    The log row is appended only after the data write has committed, so a
-    reader that follows the log never sees a half-written version.
-    """
-    spark = df.sparkSession
-    if version is None:
-        committed = _committed(spark, name)
-        version = (committed[-1] + 1) if committed else 0
-    path = posixpath.join(table_location(spark, name), f"v={version}")
-    df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(int(version),)], "version bigint").write.mode("append") \
-        .parquet(_version_log(spark, name))
-    return spark.read.parquet(path)
+def read(spark: SparkSession, name: str) -> DataFrame | None:
+    """The rows of a table as of now, or None when nothing is stored."""
+    known = _versions(spark, name)
+    if not known:
+        # Stored before tables had versions, if at all.
+        return _read_plain(spark.read, table_location(spark, name))
+    whole = max((i for i, v in enumerate(known) if v.part is None), default=None)
+    newest = {(v.part, v.value): v for v in known[(whole or 0):] if v.part is not None}
+    out = None if whole is None else _read_version(spark, name, known[whole])
+    if whole is not None:
+        for part, value in newest:
+            out = out.filter(~F.col(part).cast("string").eqNullSafe(F.lit(value)))
+    for version in newest.values():
+        rows = _read_version(spark, name, version)
+        out = rows if out is None else out.unionByName(rows)
+    return out
