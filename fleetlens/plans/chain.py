@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.plans.context import Fleet
 from fleetlens.plans.ingest import read_typed_table, write_feed_outputs
 from fleetlens.plans.outliers import no_scores, refresh_taxonomy, score_all, store_scores, today_version
-from fleetlens.session import store_path
+from fleetlens.session import fresh_path
 from fleetlens.sources import store
 from fleetlens.sources.contracts import CODES
 
@@ -23,7 +23,7 @@ def run_batch_chain(spark: SparkSession, data_dir: str, model_version: str | Non
                     run_ts: dt.datetime | None = None) -> DataFrame:
     """Run the chain and report the row count of each output."""
     fleet = Fleet(spark, data_dir, run_ts=run_ts)
-    out_dir = store_path(spark, "ingest")
+    out_dir = fresh_path(spark, "ingest-runs")
     write_feed_outputs(fleet, out_dir)
 
     staged = Fleet(spark, data_dir, run_ts=fleet.run_ts)

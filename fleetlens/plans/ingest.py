@@ -114,9 +114,9 @@ def ingest_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def export_staged(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted raw rows exported as headed CSV and read back, one array of texts
-    for each.  A field that did not survive raises an error; a rerun replaces
-    the files, which lie in the store's ``export`` folder by default."""
-    fleet, out_dir = Fleet(spark, data_dir), out_dir or store_path(spark, "export")
+    for each.  A field that did not survive raises an error.  By default the files
+    lie in a new folder of the store's ``export`` folder, as the result reads them."""
+    fleet, out_dir = Fleet(spark, data_dir), out_dir or fresh_path(spark, "export")
     back = {}
 
     def one(feed) -> None:

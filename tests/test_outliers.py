@@ -37,3 +37,10 @@ def test_a_folder_without_metrics_has_no_scores(spark, scratch):
     assert outliers.current_scores(Fleet(spark, scratch), "none").count() == 0
     assert outliers.stored_scores(Fleet(spark, scratch), "none") is None
     assert [(r.source, r.rows_scored) for r in outliers.outlier_summary(spark, scratch, "none").collect()] in ([], [("ALL", 0)])
+
+
+def test_returned_scores_outlive_a_refit_of_their_version(spark, small_dir, scratch):
+    shutil.copy(os.path.join(small_dir, "cloud_metrics.parquet"), scratch)
+    first = outliers.outlier_scores(spark, scratch, "again")
+    outliers.outlier_scores(spark, scratch, "again")
+    assert first.count() == outliers.stored_scores(Fleet(spark, scratch), "again").count() > 0
