@@ -34,6 +34,7 @@ from fleetlens.session import ensure_checkpoint_dir
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = ("tree int, node int, feature int, threshold double, left_child int, right_child int, "
                "size bigint, depth int")
+SCORED_AT_ONCE = 256
 
 
 def average_path_length(n: np.ndarray | float) -> np.ndarray:
@@ -151,12 +152,10 @@ def fit(features: DataFrame, n_trees: int = 100, contamination: float = 0.05, se
                            seed), features.withColumn("raw_score", F.lit(None).cast("double"))
     # Every row picks its trees by a seeded hash; about twice as many rows as a
     # tree needs pass, and the lowest hashes of them make its sample.
-    def draw(tree):
-        return (F.abs(F.xxhash64("row_key", tree, F.lit(seed))) % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-
-    share = F.lit(min(1.0, 2.0 * psi / n))
-    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: draw(tree) < share)
-    per_tree = features.select("row_key", "features", F.explode(trees).alias("tree")).withColumn("prio", draw(F.col("tree")))
+    draw = (F.abs(F.xxhash64("row_key", "tree", F.lit(seed))) % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
+    every = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))
+    # A plain filter runs in generated code, unlike a function over an array of trees.
+    per_tree = features.select("row_key", "features", every.alias("tree")).withColumn("prio", draw).filter(F.col("prio") < F.lit(min(1.0, 2.0 * psi / n)))
     w = Window.partitionBy("tree").orderBy("prio", "row_key")
     sample = per_tree.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= psi).drop("_n")
     nodes = sample.groupBy("tree").applyInPandas(_fit_trees(psi, seed, n_features), NODE_SCHEMA)
@@ -179,25 +178,32 @@ def raw_scores(features: DataFrame, model: ForestModel, out_col: str = "raw_scor
     steps = int(depth.max()) if depth.size else 0
     schema = StructType(list(features.schema.fields) + [StructField(out_col, DoubleType(), True)])
 
+    # All trees in flat arrays.  A leaf leads back to itself, so every row takes the same number of steps.
+    width = feature.shape[1]
+    roots = np.arange(n_trees)[:, None] * width
+    leaf, itself = feature < 0, roots + np.arange(width)
+    feature, threshold = np.where(leaf, 0, feature).ravel(), threshold.ravel()
+    children = np.stack([np.where(leaf, itself, roots + right), np.where(leaf, itself, roots + left)], axis=-1).ravel()
+    path_length = (depth + leaf_extra).ravel()
+
+    def paths(x: np.ndarray) -> np.ndarray:
+        values, start = x.ravel(), np.arange(len(x))[None, :] * x.shape[1]
+        node = np.repeat(roots, len(x), axis=1)
+        for _ in range(steps):
+            goes_left = values.take(start + feature.take(node)) <= threshold.take(node)
+            node = children.take(2 * node + goes_left)
+        return path_length.take(node)
+
     def score_batches(batches):
-        tree_idx = np.arange(n_trees)[:, None]
         for pdf in batches:
             if len(pdf) == 0:
                 pdf[out_col] = pd.Series(dtype="float64")
                 yield pdf
                 continue
             x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            node = np.zeros((n_trees, len(pdf)), dtype=np.int64)
-            rows = np.arange(len(pdf))[None, :]
-            for _ in range(steps):
-                f = feature[tree_idx, node]
-                internal = f >= 0
-                xv = x[rows.repeat(n_trees, 0), np.where(internal, f, 0)]
-                go_left = xv <= threshold[tree_idx, node]
-                nxt = np.where(go_left, left[tree_idx, node], right[tree_idx, node])
-                node = np.where(internal, nxt, node)
-            path = depth[tree_idx, node] + leaf_extra[tree_idx, node]
-            pdf[out_col] = -np.power(2.0, -path.mean(axis=0) / denom)
+            # Few rows at a time, so that the nodes of all trees stay in the processor's cache.
+            found = np.concatenate([paths(x[i:i + SCORED_AT_ONCE]) for i in range(0, len(x), SCORED_AT_ONCE)], axis=1)
+            pdf[out_col] = -np.power(2.0, -found.mean(axis=0) / denom)
             yield pdf
 
     return features.mapInPandas(score_batches, schema)
