@@ -19,9 +19,9 @@ class ExportDiffers(ValueError):
     """Exported files do not hold the rows that were to be exported."""
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Write text columns as headed CSV files, replacing an earlier export."""
-    rows.write.mode("overwrite").options(**CSV).csv(path)
+    rows.write.mode("overwrite").options(**CSV, compression=compression).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
