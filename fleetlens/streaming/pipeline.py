@@ -2,11 +2,10 @@
 
 One streaming query reads every feed as a stream of new Parquet files in a
 data folder (files named ``<table>*.parquet``, or part files in folders of
-such a name), unions them into one wide
-frame and hands each micro-batch to :func:`process_batch`, which
+such a name) and hands the new files of each micro-batch to :func:`process_batch`, which
 
-1. validates and types the batch and appends typed rows and quarantined rows
-   (``typed/``, ``quarantine/``);
+1. reads these files feed by feed, each with its own columns only, validates and types
+   their rows and appends typed rows and quarantined rows (``typed/``, ``quarantine/``);
 2. keeps the stream's (partition, offset, time) keys, filed by partition and
    range of offsets, so an out-of-order pair is found whichever batch brings each
    of its two rows, and a batch reads only the ranges it touches
@@ -34,6 +33,8 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,12 +52,6 @@ SLOT_OFFSETS, SLOTS = 200_000, 4096
 ID_SLOTS = 64
 #: Part of the state's path: a stream whose state has another layout starts anew.
 LAYOUT = "2"
-ALL_COLUMNS: list[str] = []
-for _feed in FEEDS:
-    for _c in _feed.columns:
-        if _c not in ALL_COLUMNS:
-            ALL_COLUMNS.append(_c)
-
 PLACES = "array<struct<source: string, atm_id: string>>"
 STATE_SCHEMAS = {
     "progress": "source string, rows_read bigint, rows_accepted bigint, rows_rejected bigint, "
@@ -82,14 +77,24 @@ def state_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def feed_stream(spark: SparkSession, data_dir: str, feed, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New raw files of one feed as a stream, in the wide text shape."""
+    """The new raw files of one feed as a stream: the path of each row's file.  No
+    column of the files is read for it."""
     reader = spark.readStream.schema(feed.raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(posixpath.join(data_dir, f"{feed.table}*.parquet"))
-    present = set(feed.columns)
-    return raw.select(F.lit(feed.code).alias("source"), *[
-        (F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in ALL_COLUMNS])
+    return raw.select(F.lit(feed.code).alias("source"), F.col("_metadata.file_path").alias("path"))
+
+
+def new_rows(batch: DataFrame) -> dict[str, DataFrame]:
+    """The raw rows of each feed in the files of a batch."""
+    paths: dict[str, list[str]] = {feed.code: [] for feed in FEEDS}
+    for r in batch.distinct().collect():
+        # The path comes as a URI, and a reader takes it for a pattern.
+        paths[r.source].append(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(r.path)))
+    spark = batch.sparkSession
+    return {feed.code: spark.read.schema(feed.raw_schema).parquet(*sorted(paths[feed.code])) if paths[feed.code]
+            else fd.empty_raw(spark, feed) for feed in FEEDS}
 
 
 def all_feeds_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -226,45 +231,44 @@ def update_incidents(spark: SparkSession, root: str, batch_id: int, earlier: int
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     earlier = newest_batch(spark, root, below=batch_id)
-    batch = batch.persist()
-    try:
-        raws = {feed.code: batch.filter(F.col("source") == feed.code).select(*feed.columns) for feed in FEEDS}
-        # Typed and quarantine writes of different feeds are independent jobs.
-        run_concurrently(
-            [(lambda f=feed: write_batch(fd.typed_rows(raws[f.code], f), root, posixpath.join("typed", f.table),
-                                    batch_id)) for feed in FEEDS]
-            + [(lambda f=feed: write_batch(fd.quarantine_rows(raws[f.code], f), root,
-                                      posixpath.join("quarantine", f.table), batch_id)) for feed in FEEDS])
-        # Later steps read the written typed slices: typing runs once per
-        # batch and their lineage starts at stored files.
-        typed = {feed.code: _batch_slice(spark, root, posixpath.join("typed", feed.table), batch_id,
-                                         fd.typed_rows(raws[feed.code], feed).schema) for feed in FEEDS}
-        progress = None
-        for feed in FEEDS:
-            counts = fd.ingest_counts(raws[feed.code], feed).crossJoin(
-                typed[feed.code].agg(F.max("timestamp").alias("last_event_ts")))
-            progress = counts if progress is None else progress.unionByName(counts)
-
-        keys = typed["KAFK"].select("kafka_partition", "kafka_offset", "timestamp", "atm_id", "correlation_id") \
-            .filter(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull()
-                    & F.col("timestamp").isNotNull())
-        write_batch(keys.withColumn("slot", offset_slot(F.col("kafka_offset"))), root, "kafka_keys", batch_id, within=("slot",))
-        write_batch(_new_pairs(keys, earlier_keys(keys, root, batch_id)), root, "out_of_order", batch_id)
-        pairs = _read(spark, root, "out_of_order").filter(F.col(BATCH) == batch_id)
-
-        rule_types = tuple(t for t in R.DEFAULT_TYPES)
-        found = None
-        for code in ("ATMA", "ATMH", "TERM", "KAFK", "WINOS", "GCP"):
-            part = R.source_findings(typed[code], code, rule_types)
-            if part is not None:
-                found = part if found is None else found.unionByName(part)
-        found = found.unionByName(R.out_of_order_findings(pairs))
-        write_batch(_merge_detections(_batch_slice(spark, root, "detections", earlier), _partial_detections(found)),
-                    root, "detections", batch_id)
-        update_incidents(spark, root, batch_id, earlier, correlate.seen_ids({c: typed[c] for c in correlate.LINKED_SOURCES}))
-        write_batch(progress, root, "progress", batch_id)
-    finally:
-        batch.unpersist()
+    raws = new_rows(batch)
+    # Typed and quarantine writes of different feeds are independent jobs.
+    run_concurrently(
+        [(lambda f=feed: write_batch(fd.typed_rows(raws[f.code], f), root, posixpath.join("typed", f.table),
+                                batch_id)) for feed in FEEDS]
+        + [(lambda f=feed: write_batch(fd.quarantine_rows(raws[f.code], f), root,
+                                  posixpath.join("quarantine", f.table), batch_id)) for feed in FEEDS])
+    # Later steps read the written typed slices: typing runs once per
+    # batch and their lineage starts at stored files.
+    typed = {feed.code: _batch_slice(spark, root, posixpath.join("typed", feed.table), batch_id,
+                                     fd.typed_rows(raws[feed.code], feed).schema) for feed in FEEDS}
+    progress = None
+    for feed in FEEDS:
+        # What was accepted is stored by now, so no row is checked again to be counted.
+        stored = typed[feed.code].agg(F.count(F.lit(1)).alias("rows_accepted"), F.max("timestamp").alias("last_event_ts"))
+        counts = raws[feed.code].agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(stored).select(
+            F.lit(feed.code).alias("source"), "rows_read", "rows_accepted",
+            (F.col("rows_read") - F.col("rows_accepted")).alias("rows_rejected"), "last_event_ts")
+        progress = counts if progress is None else progress.unionByName(counts)
+
+    keys = typed["KAFK"].select("kafka_partition", "kafka_offset", "timestamp", "atm_id", "correlation_id") \
+        .filter(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull()
+                & F.col("timestamp").isNotNull())
+    write_batch(keys.withColumn("slot", offset_slot(F.col("kafka_offset"))), root, "kafka_keys", batch_id, within=("slot",))
+    write_batch(_new_pairs(keys, earlier_keys(keys, root, batch_id)), root, "out_of_order", batch_id)
+    pairs = _read(spark, root, "out_of_order").filter(F.col(BATCH) == batch_id)
+
+    rule_types = tuple(t for t in R.DEFAULT_TYPES)
+    found = None
+    for code in ("ATMA", "ATMH", "TERM", "KAFK", "WINOS", "GCP"):
+        part = R.source_findings(typed[code], code, rule_types)
+        if part is not None:
+            found = part if found is None else found.unionByName(part)
+    found = found.unionByName(R.out_of_order_findings(pairs))
+    write_batch(_merge_detections(_batch_slice(spark, root, "detections", earlier), _partial_detections(found)),
+                root, "detections", batch_id)
+    update_incidents(spark, root, batch_id, earlier, correlate.seen_ids({c: typed[c] for c in correlate.LINKED_SOURCES}))
+    write_batch(progress, root, "progress", batch_id)
 
 
 # ---------------------------------------------------------------------------

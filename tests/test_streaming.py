@@ -55,6 +55,16 @@ def test_stream_equals_batch_across_restart(spark, small_dir, scratch):
     assert progress == {r["source"]: r["rows_read"] for r in ingest.ingest_counts(spark, small_dir).collect()}
 
 
+def test_a_batch_brings_its_files_and_not_their_rows(spark, small_dir, scratch):
+    """Also files whose names hold characters that paths and patterns treat in their own way."""
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    for feed in FEEDS:
+        os.makedirs(landing, exist_ok=True)
+        pq.write_table(pq.read_table(os.path.join(small_dir, f"{feed.table}.parquet")), os.path.join(landing, f"{feed.table} [1] 50%25 {{a}}.parquet"))
+        assert S.feed_stream(spark, landing, feed).columns == ["source", "path"]
+    assert rows_of(S.ingest_totals(spark, S.run(spark, landing, root=root))) == rows_of(ingest.ingest_counts(spark, small_dir))
+
+
 def test_incidents_equal_a_full_rebuild_after_every_batch(spark, small_dir, scratch):
     """Rows land in an order that lets ids grow over batches, and older rows come last."""
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
