@@ -1,7 +1,9 @@
 """Extreme but valid values, missing feeds and other layouts of the same input."""
 
+import datetime as dt
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +115,31 @@ def test_a_report_day_must_be_a_real_date(spark, small_dir):
     raw = spark.read.parquet(os.path.join(small_dir, "app_log.parquet"))
     errors = raw.where("timestamp like '2026-03-05T%' and trim(event_type) in ('ERROR', 'TIMEOUT', 'NETWORK_DISCONNECT')").count()
     assert day.value["fleet_summary", "app_errors", ""] == errors == day.xs("errors", level="detail").value.sum()
+
+
+def test_out_of_order_pairs_across_blocks_in_one_read(spark, scratch, capsys):
+    """Repeated offsets, gaps, block borders and the ends of the number range."""
+    rnd, top = random.Random(3), 2**63
+    near = [o + d for o in (0, rules.OFFSET_BLOCK, -rules.OFFSET_BLOCK) for d in range(-4, 5)] + [top - 1, top - 2, -top, 1 - top, None]
+    at = lambda: rnd.choice([None, *[dt.datetime(2026, 3, 1, 0, 0, s) for s in range(6)]])
+    rows = [(rnd.choice([0, 1, None]), rnd.choice(near), at(), "a", "c") for _ in range(400)]
+    path = os.path.join(scratch, "messages")
+    spark.createDataFrame(rows, "kafka_partition bigint, kafka_offset bigint, timestamp timestamp, atm_id string, correlation_id string").write.parquet(path)
+    pairs = rules.out_of_order(spark.read.parquet(path))
+    known = [r for r in rows if None not in r[:3]]
+    want = sorted((p, o, t, u) for p, o, t, *_ in known for q, n, u, *_ in known if p == q and n + 1 == o and t < u)
+    assert want and sorted(tuple(r) for r in pairs.select("kafka_partition", "kafka_offset", "timestamp", "prev_timestamp").collect()) == want
+    capsys.readouterr()
+    pairs.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_rules_do_not_parse_texts_again(spark, scratch, capsys):
+    path = os.path.join(scratch, "texts")
+    spark.createDataFrame([("1",), ("x",)], "a string").write.parquet(path)
+    typed = spark.read.parquet(path).select(F.regexp_replace("a", "x", "2").alias("a"))
+    kept = rules.behind_typing(typed).filter("a = '1' or a = '2' or length(a) > 3").select("a")
+    assert sorted(r.a for r in kept.collect()) == ["1", "2"]
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("regexp_replace") == 1
