@@ -202,11 +202,12 @@ def forest_reload(spark: SparkSession, data_dir: str, model_dir: str | None = No
     the freshly fitted scores."""
     fleet = Fleet(spark, data_dir)
     model_dir = model_dir or fresh_path(spark, "models")
-    out = None
-    for source in feat.SCORED_SOURCES:
+    parts: dict[str, DataFrame] = {}
+
+    def reload_one(source: str) -> None:
         rows = source_features(fleet, source)
         if not rows.limit(1).collect():
-            continue
+            return
         model, scored = forest.fit(rows)
         path = f"{model_dir}/{source}"
         forest.save(model, spark, path)
@@ -215,8 +216,13 @@ def forest_reload(spark: SparkSession, data_dir: str, model_dir: str | None = No
                                  .drop("raw_score"), loaded, "raw_loaded")
         part = both.select("source", "timestamp", "atm_id", "anomaly_score_saved",
                            (F.col("raw_loaded") - F.lit(loaded.offset)).alias("anomaly_score_loaded"))
-        part = part.withColumn("is_anomaly", F.when(F.col("anomaly_score_loaded") < 0, 1).otherwise(0).cast("int"))
-        out = part if out is None else out.unionByName(part)
+        parts[source] = part.withColumn("is_anomaly", F.when(F.col("anomaly_score_loaded") < 0, 1).otherwise(0).cast("int"))
+
+    run_concurrently([lambda s=source: reload_one(s) for source in feat.SCORED_SOURCES])
+    out = None
+    for source in feat.SCORED_SOURCES:
+        if source in parts:
+            out = parts[source] if out is None else out.unionByName(parts[source])
     if out is None:
         return spark.createDataFrame([], "source string, timestamp timestamp, atm_id string, "
                                          "anomaly_score_saved double, anomaly_score_loaded double, is_anomaly int")
@@ -236,7 +242,8 @@ def outlier_drift(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-16T
     names, results = ("until", "since"), {}
 
     def compare(source: str) -> None:
-        rows = source_features(fleet, source)
+        # Both parts are counted, fitted and scored, and their texts need typing only once.
+        rows = fleet.pin(source_features(fleet, source))
         parts = (rows.filter(is_old), rows.filter(~is_old))
         sizes = [p.count() for p in parts]
         flagged = (None,) * 3

@@ -2,7 +2,9 @@
 
 import os
 import shutil
+import threading
 
+from fleetlens.operators import forest
 from fleetlens.plans import outliers
 from fleetlens.plans.context import Fleet
 from helpers import rows_of
@@ -44,3 +46,19 @@ def test_returned_scores_outlive_a_refit_of_their_version(spark, small_dir, scra
     first = outliers.outlier_scores(spark, scratch, "again")
     outliers.outlier_scores(spark, scratch, "again")
     assert first.count() == outliers.stored_scores(Fleet(spark, scratch), "again").count() > 0
+
+
+def test_drift_types_each_feed_once_and_reload_fits_side_by_side(spark, small_dir, monkeypatch):
+    fit, seen = forest.fit, []
+
+    def noted(features, **settings):
+        seen.append((threading.current_thread().name, features.inputFiles()))
+        return fit(features, **settings)
+
+    monkeypatch.setattr(forest, "fit", noted)
+    assert outliers.outlier_drift(spark, small_dir).count() == 4
+    assert seen and not any(files for _, files in seen)
+    seen.clear()
+    scores = outliers.forest_reload(spark, small_dir)
+    assert len({name for name, _ in seen}) == 4
+    assert scores.filter("anomaly_score_saved = anomaly_score_loaded").count() == scores.count() > 0
