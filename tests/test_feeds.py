@@ -65,3 +65,18 @@ def test_parse_event_times_forms(spark):
     got = [r["ts"] for r in df.collect()]
     assert got == [dt.datetime(2026, 3, 1, 8), dt.datetime(2026, 3, 1, 8),
                    dt.datetime(2026, 3, 1, 6, 0, 0, 250000), dt.datetime(2026, 3, 1, 8), None, None]
+
+
+def test_usual_and_odd_times_pass_the_same_check(spark):
+    from fleetlens.functions.text import is_valid_timestamp_text
+    # Made-up time texts; the removed parts may also stand inside the first 19 characters.
+    texts = {"2026-03-01T08:00:00.250+02:00": True, "2026Z-03-01T08:00:00": True, "0999-03-01T08:00:00": True,
+             "2026-02-30T08:00:00Z": False, "2026-03-01T24:00:00Z": False, "2026-03-01 08:00:00": False, "": False}
+    df = spark.createDataFrame([(t,) for t in texts], "raw string").select("raw", is_valid_timestamp_text("raw").alias("ok"))
+    assert {r["raw"]: r["ok"] for r in df.collect()} == texts
+
+
+def test_generated_code_of_wide_feeds_is_short_enough_to_be_compiled(spark):
+    from fleetlens.session import prepare
+    # The JVM interprets methods of more than 8000 bytes.
+    assert int(prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
