@@ -7,6 +7,8 @@ row, as the scorer uses them, or per pod scrape.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,12 +41,17 @@ def prom_metric_names(prom: DataFrame) -> list[str]:
     return [r[0] for r in rows]
 
 
-def metric_features(typed: DataFrame, source: str, prom_names: list[str] | None = None) -> DataFrame:
-    """(source, timestamp, atm_id, features, row_key) per typed row of a source."""
+def metric_features(typed: DataFrame, source: str, prom_names: list[str] | None = None,
+                    pin: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """(source, timestamp, atm_id, features, row_key) per typed row of a source.
+
+    Service metrics are read for their names first and then for their values;
+    ``pin`` may store them in between, so that their texts are typed once."""
     keyed = row_key(typed)
     if source == "PROM":
-        names = prom_names if prom_names is not None else prom_metric_names(typed)
-        valued = keyed.filter(F.col("metric_value").isNotNull())
+        valued = pin(keyed.filter(F.col("metric_value").isNotNull())
+                     .select("timestamp", "metric_name", "metric_value", "row_key"))
+        names = prom_names if prom_names is not None else prom_metric_names(valued)
         feats = F.array(*[F.when(F.col("metric_name") == n, F.col("metric_value")).otherwise(F.lit(0.0))
                           for n in names]) if names else F.array().cast("array<double>")
         atm = F.lit(None).cast("string")

@@ -26,7 +26,7 @@ def today_version() -> str:
 
 def source_features(fleet: Fleet, source: str, since: dt.date | None = None) -> DataFrame:
     rows = fleet.typed(source)
-    return feat.metric_features(rows if since is None else rows.filter(F.col("event_date") >= F.lit(since)), source)
+    return feat.metric_features(rows if since is None else rows.filter(F.col("event_date") >= F.lit(since)), source, pin=fleet.pin)
 
 
 def metric_features(spark: SparkSession, data_dir: str, source: str = "KAFK") -> DataFrame:

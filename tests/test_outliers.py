@@ -62,3 +62,18 @@ def test_drift_types_each_feed_once_and_reload_fits_side_by_side(spark, small_di
     scores = outliers.forest_reload(spark, small_dir)
     assert len({name for name, _ in seen}) == 4
     assert scores.filter("anomaly_score_saved = anomaly_score_loaded").count() == scores.count() > 0
+
+
+def test_service_metrics_are_stored_before_they_are_read_twice(spark):
+    from fleetlens.operators.features import metric_features
+    stored = []
+
+    def pin(rows):
+        stored.append(rows.localCheckpoint())
+        return stored[-1]
+
+    rows = spark.createDataFrame([(None, "b", 2.0), (None, "a", 1.0), (None, "c", None)],
+                                 "timestamp timestamp, metric_name string, metric_value double")
+    found = metric_features(rows, "PROM", pin=pin)
+    assert len(stored) == 1
+    assert sorted(r["features"] for r in found.collect()) == [[0.0, 2.0], [1.0, 0.0]]
