@@ -80,3 +80,20 @@ def test_generated_code_of_wide_feeds_is_short_enough_to_be_compiled(spark):
     from fleetlens.session import prepare
     # The JVM interprets methods of more than 8000 bytes.
     assert int(prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_texts_are_typed_with_white_space_around_them(spark):
+    from fleetlens.session import prepare
+    prepare(spark)
+    feed = contract("PROM")
+    # Made-up texts: value -> number, time and text it stands for.
+    at = dt.datetime(2026, 3, 1, 8)
+    texts = {" 5\t": (5.0, None, " 5\t"), "\x0b-.5e1\n": (-5.0, None, "\x0b-.5e1\n"), "\tNone ": (None, None, None),
+             "\n2026-03-01T10:00:00+02:00 ": (None, at, "\n2026-03-01T10:00:00+02:00 "), " ": (None, None, None),
+             "Nonesuch": (None, None, "Nonesuch"), "1d": (None, None, "1d"), "1e999": (None, None, "1e999")}
+    raw = spark.createDataFrame([(t,) for t in texts], "v string").select(*[F.col("v").alias(c) for c in feed.columns])
+    typed = fd.type_rows(raw, feed)
+    assert [(r["metric_value"], r["timestamp"], r["metric_name"]) for r in typed.collect()] == list(texts.values())
+    # One trim for each text column at most, and none for numbers and times.
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") <= sum(t == "string" for _, t in feed.fields)
