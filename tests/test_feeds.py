@@ -97,3 +97,20 @@ def test_texts_are_typed_with_white_space_around_them(spark):
     # One trim for each text column at most, and none for numbers and times.
     plan = typed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("trim(") <= sum(t == "string" for _, t in feed.fields)
+
+
+def test_rows_of_a_day_are_found_whatever_their_offset(spark, scratch):
+    from fleetlens.session import prepare
+    feed = contract("PROM")
+    # Made-up rows: time text -> whether it lies on 5 March in UTC.
+    texts = {"2026-03-05T00:00:00Z": True, " 2026-03-05T12:00:00": False, "2026-03-04T23:30:00-01:00": True,
+             "2026-03-06T00:30:00+01:00": True, "2026-03-05T23:30:00-01:00": False, "2026-03-05T00:30:00+01:00": False,
+             "2026-03-15T00:00:00Z": False}
+    rows = [tuple(t if c == "timestamp" else "1" for c in feed.columns) for t in texts]
+    spark.createDataFrame(rows, feed.raw_schema).write.parquet(f"{scratch}/{feed.table}.parquet")
+    data = fd.FleetData(prepare(spark), scratch)
+    day = dt.date(2026, 3, 5)
+    found = data.typed_on("PROM", day)
+    assert found.count() == sum(texts.values())
+    assert found.exceptAll(data.typed("PROM").filter(F.col("event_date") == F.lit(day))).count() == 0
+    assert data.typed_on("PROM", dt.date.max).count() == 0
